@@ -55,3 +55,14 @@ def build_design(train_raw: DataFrame, score_raw: DataFrame,
 
 def shipment_design(spark: SparkSession, tables_dir: str) -> Design:
     return build_design(deliveries(spark, tables_dir), requests(spark, tables_dir))
+
+
+def materialize(spark: SparkSession, design: Design, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the training and scoring design to ``folder`` once and read them back.
+
+    Iterative learners scan the design many times; reading a narrow Parquet copy cuts the
+    preparation out of every scan and out of the lineage.
+    """
+    design.train.write.parquet(f"{folder}/train")
+    design.score.write.parquet(f"{folder}/score")
+    return spark.read.parquet(f"{folder}/train"), spark.read.parquet(f"{folder}/score")
