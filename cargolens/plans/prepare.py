@@ -26,16 +26,18 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens import storage
 from cargolens.functions.dates import calendar_parts, parse_date, repaired_pair
 from cargolens.functions.missing import is_missing, present
 from cargolens.functions.scalars import binary_encode
 from cargolens.operators.impute import fit_modes
 from cargolens.operators.clean import union_tagged
 from cargolens.operators.quantiles import exact_quantiles
-from cargolens.sources.tables import FLAGS, ID, LABEL, MEDIAN_FILLED, MODE_FILLED
+from cargolens.sources.tables import (FLAGS, ID, LABEL, MEDIAN_FILLED, MODE_FILLED,
+                                      deliveries, requests)
 
 ONE_HOT = ["Equipment_Type", "Transport_Method", "Hospital_Info", "Order_Year_Num"]
 ENGINEERED = ["Days_to_Delivery", "Order_Month_Num", "Order_Weekday", "Equipment_Area"]
@@ -172,3 +174,13 @@ def prepare_features(train: DataFrame, score: DataFrame,
     tagged = union_tagged(train, score)
     model = model or ShipmentPreparation().fit(tagged)
     return model.transform(tagged), model.feature_columns()
+
+
+def preparation_save_reload(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the preparation on both tables, save it, reload it in a new session and apply it
+    to the scoring table alone; equals the scoring rows of ``prepare_features``."""
+    path = model_dir or storage.run_folder(spark, "preparation") + "/model"
+    fit_preparation(deliveries(spark, tables_dir), requests(spark, tables_dir)).save(path)
+    fresh = spark.newSession()
+    model = ShipmentPreparationModel.load(path)
+    return model.transform(requests(fresh, tables_dir)).drop("is_train")
