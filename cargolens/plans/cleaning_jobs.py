@@ -88,12 +88,14 @@ def deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dates
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order and delivery date texts of the labelled table parsed into dates (null when unparseable)."""
     df = deliveries(spark, tables_dir)
     return df.select(ID, D.parse_date("Order_Placed_Date").alias("order_date"),
                      D.parse_date("Delivery_Date").alias("delivery_date"))
 
 
 def repair_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order and delivery dates with pairs entered the wrong way round swapped, and a swap flag."""
     df = clean.repair_date_order(deliveries(spark, tables_dir), "Order_Placed_Date",
                                  "Delivery_Date")
     return df.select(ID, "order_date", "delivery_date", "swapped")
@@ -187,6 +189,7 @@ def align_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and scoring rows stacked by column name with an ``is_train`` origin flag."""
     tr, sc = deliveries(spark, tables_dir), requests(spark, tables_dir)
     return clean.union_tagged(tr, sc).select("is_train", *DELIVERY_COLUMNS)
 

@@ -117,10 +117,12 @@ def infer_numeric_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min, quartiles and max of every numeric column."""
     return profile.describe_numeric(deliveries(spark, tables_dir), NUMERIC)
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, distinct count, most frequent value and its frequency of every text column."""
     df = deliveries(spark, tables_dir)
     return profile.describe_categorical(df, clean.select_by_type(df, "categorical"))
 
@@ -150,6 +152,7 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent values of every column with their counts."""
     df = deliveries(spark, tables_dir)
     return profile.value_counts(df, df.columns, 20)
 
@@ -256,6 +259,7 @@ def clean_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- distributions
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histogram of every numeric column (last bin closed)."""
     return profile.histogram(deliveries(spark, tables_dir), NUMERIC, 30)
 
 
@@ -269,12 +273,14 @@ def log_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kde_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density estimate of the log cost on an even grid."""
     df = deliveries(spark, tables_dir)
     v = present(df, LABEL)
     return profile.kde_curve(df, F.when(v > 0, F.log1p(v)), 200)
 
 
 def box_stats_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of the cost per equipment type."""
     return profile.box_stats(deliveries(spark, tables_dir), LABEL, "Equipment_Type")
 
 
@@ -286,6 +292,7 @@ def feature_target_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns."""
     return profile.correlation_pairs(deliveries(spark, tables_dir), NUMERIC)
 
 
@@ -307,10 +314,12 @@ def prune_correlated(spark: SparkSession, tables_dir: str, threshold: float = 0.
 
 
 def ecdf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empirical cumulative distribution of the cost."""
     return rank.ecdf(deliveries(spark, tables_dir), LABEL)
 
 
 def qq_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal quantile-quantile pairs of the log cost."""
     df = deliveries(spark, tables_dir)
     v = present(df, LABEL)
     return rank.qq_normal(df, F.when(v > 0, F.log1p(v)))
@@ -324,6 +333,7 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 
 def top_suppliers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The suppliers with the most labelled shipments, with their share of rows."""
     df = deliveries(spark, tables_dir).where(F.col("Supplier_Name").isNotNull())
     counts = df.groupBy("Supplier_Name").agg(F.count(F.lit(1)).alias("rows"))
     top = counts.orderBy(F.desc("rows"), "Supplier_Name").limit(k)
