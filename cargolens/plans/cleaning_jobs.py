@@ -314,3 +314,60 @@ def kfold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten near-equal folds by rank of the seeded id hash; repeats share a fold."""
     return hash_folds(deliveries(spark, tables_dir).select(ID), ID, 10, 42)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What some of the jobs above return, stated in SQL over the tables as views of the same
+# names; the tests compare each job with its statement.
+
+POSITIVE_LOG_COST_SQL = """
+SELECT Hospital_Id, Transport_Cost, ln(1 + Transport_Cost) AS log_cost
+FROM deliveries
+WHERE Transport_Cost > 0 AND NOT isnan(Transport_Cost)
+"""
+
+ABS_REPAIRED_COST_SQL = """
+SELECT Hospital_Id, abs(Transport_Cost) AS Transport_Cost FROM deliveries
+"""
+
+DISTINCT_DELIVERY_ROWS_SQL = """
+SELECT DISTINCT * FROM deliveries
+"""
+
+SUPPLIER_ROW_COUNT_SQL = """
+WITH counts AS (
+  SELECT Supplier_Name, count(*) AS n FROM deliveries
+  WHERE Supplier_Name IS NOT NULL GROUP BY Supplier_Name
+), stacked AS (
+  SELECT 'train' AS source, Hospital_Id, Supplier_Name FROM deliveries
+  UNION ALL
+  SELECT 'score' AS source, Hospital_Id, Supplier_Name FROM delivery_requests
+)
+SELECT s.source, s.Hospital_Id, coalesce(c.n, 1) AS supplier_count
+FROM stacked s LEFT JOIN counts c ON s.Supplier_Name = c.Supplier_Name
+"""
+
+SUPPLIER_MEAN_COST_SQL = """
+WITH known AS (
+  SELECT Supplier_Name, Transport_Cost FROM deliveries
+  WHERE Transport_Cost IS NOT NULL AND NOT isnan(Transport_Cost)
+), means AS (
+  SELECT Supplier_Name, avg(Transport_Cost) AS m FROM known
+  WHERE Supplier_Name IS NOT NULL GROUP BY Supplier_Name
+), overall AS (
+  SELECT avg(Transport_Cost) AS m FROM known
+), stacked AS (
+  SELECT 'train' AS source, Hospital_Id, Supplier_Name FROM deliveries
+  UNION ALL
+  SELECT 'score' AS source, Hospital_Id, Supplier_Name FROM delivery_requests
+)
+SELECT s.source, s.Hospital_Id, s.Supplier_Name, coalesce(g.m, o.m) AS supplier_mean_cost
+FROM stacked s LEFT JOIN means g ON s.Supplier_Name = g.Supplier_Name, overall o
+"""
+
+HASH_HOLDOUT_SQL = """
+SELECT Hospital_Id,
+       CASE WHEN ('0x' || substr(md5('42:' || Hospital_Id), 1, 8))::BIGINT < 0.2 * 4294967296
+            THEN 'validation' ELSE 'train' END AS split
+FROM deliveries
+"""

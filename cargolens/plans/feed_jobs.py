@@ -74,3 +74,38 @@ def upsert_feed_latest(spark: SparkSession, tables_dir: str, table_dir: str | No
             cond = cond | F.col("received_at").isNull()
         table.merge(rows.where(cond))
     return table.read().select(*LATEST_COLUMNS)
+
+
+# What ``upsert_feed_latest`` returns, stated in SQL (DuckDB) over the feed table as a view;
+# the tests compare the job with it.
+LATEST_FEED_VERSION_SQL = r"""
+WITH typed AS (
+  SELECT record_id, received_at,
+    CASE WHEN trim(Hospital_Id) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-')
+         THEN trim(Hospital_Id) END AS Hospital_Id,
+    CASE WHEN trim(Supplier_Name) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-')
+         THEN trim(Supplier_Name) END AS Supplier_Name,
+    CASE WHEN regexp_full_match(trim(Equipment_Value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN CAST(trim(Equipment_Value) AS DOUBLE) END AS Equipment_Value,
+    CASE WHEN trim(Transport_Method) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-')
+         THEN trim(Transport_Method) END AS Transport_Method,
+    CASE lower(trim(Rural_Hospital)) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END
+         AS Rural_Hospital,
+    CAST(try_strptime(trim(Order_Placed_Date), '%m/%d/%y') AS DATE) AS Order_Placed_Date,
+    CAST(try_strptime(trim(Delivery_Date), '%m/%d/%y') AS DATE) AS Delivery_Date,
+    CASE WHEN regexp_full_match(trim(Transport_Cost), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN CAST(trim(Transport_Cost) AS DOUBLE) END AS Transport_Cost
+  FROM delivery_feed
+), ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY Hospital_Id
+                       ORDER BY received_at DESC NULLS LAST, record_id DESC) AS rn,
+    count(*) OVER (PARTITION BY Hospital_Id) AS versions,
+    min(received_at) OVER (PARTITION BY Hospital_Id) AS first_received_at
+  FROM typed WHERE Hospital_Id IS NOT NULL
+)
+SELECT Hospital_Id, record_id, received_at, first_received_at, versions, Supplier_Name,
+       Equipment_Value, Transport_Method, Rural_Hospital, Order_Placed_Date, Delivery_Date,
+       Transport_Cost
+FROM ranked WHERE rn = 1
+"""
