@@ -18,7 +18,7 @@ from cargolens.functions.scalars import inverse_log1p
 from cargolens.operators import linear
 from cargolens.operators.split import is_validation, kfold_assign
 from cargolens.plans.design import Design, shipment_design
-from cargolens.sources.files import predictions_sink, trials_sink
+from cargolens.sources.files import predictions_sink, trials_sink, write_table
 from cargolens.sources.tables import ID, LABEL
 
 ALPHAS = [0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0, 100000.0]
@@ -270,26 +270,28 @@ def _sweep_fits(d: Design):
     return fits
 
 
-def _sweep_trials(d: Design, fits, run: str | None) -> DataFrame:
-    """Score every model in one scan: one prediction column per model, unpivoted, then one
-    grouped aggregate per (model, alpha, split)."""
+def _sweep_trials(d: Design, fits, run: str) -> DataFrame:
+    """Score every model in one scan and write the predictions once, as Parquet partitioned
+    by model and alpha (one prediction column per model, unpivoted); the trial table is then
+    one grouped aggregate per (model, alpha, split) over that written copy, so the design is
+    not computed a second time."""
     side = F.when(is_validation(ID, 0.2, SEED), F.lit("validation")).otherwise(F.lit("train"))
     preds = [F.struct(F.lit(m).alias("model"), F.lit(a).alias("alpha"), f.prediction().alias("p"))
              for m, a, f in fits]
     long = d.train.select(ID, side.alias("split"), F.col(LABEL).alias("y"),
                           F.explode(F.array(*preds)).alias("m")).select(
-        ID, "split", "y", "m.model", "m.alpha", "m.p")
-    if run is not None:
-        predictions_sink(long.withColumn("Transport_Cost", F.col("p")),
-                         f"{run}/predictions", ID, "Transport_Cost", ["model", "alpha"])
-    e = F.col("y") - F.col("p")
-    agg = long.groupBy("model", "alpha", "split").agg(
+        ID, "split", "y", F.col("m.p").alias(LABEL), "m.model", "m.alpha")
+    write_table(long, f"{run}/predictions", partition_by=["model", "alpha"])
+    scored = d.train.sparkSession.read.parquet(f"{run}/predictions")
+    e = F.col("y") - F.col(LABEL)
+    agg = scored.groupBy("model", "alpha", "split").agg(
         F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
         (F.lit(1.0) - F.sum(e * e) / (F.var_pop("y") * F.count(F.lit(1)))).alias("r2"))
     piv = agg.groupBy("model", "alpha").pivot("split", ["train", "validation"]).agg(
         F.first("rmse").alias("rmse"), F.first("mae").alias("mae"), F.first("r2").alias("r2"))
     return piv.select(
-        "model", "alpha", F.col("train_rmse"), F.col("train_mae"), F.col("train_r2"),
+        "model", F.col("alpha").cast("double").alias("alpha"), F.col("train_rmse"),
+        F.col("train_mae"), F.col("train_r2"),
         F.col("validation_rmse").alias("val_rmse"), F.col("validation_mae").alias("val_mae"),
         F.col("validation_r2").alias("val_r2"))
 
