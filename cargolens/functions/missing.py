@@ -31,6 +31,19 @@ def present(df: DataFrame, name: str) -> Column:
     return c
 
 
+def known(df: DataFrame, name: str) -> Column:
+    """True when the value is present (not null, not NaN).
+
+    Written as plain conjuncts so that a filter ``known(...) & (col op literal)`` keeps the
+    comparison on the bare column, which Spark pushes into the Parquet scan; wrapping the
+    column in ``present`` would hide it from pushdown.
+    """
+    c = F.col(name)
+    if is_floating(df, name):
+        return c.isNotNull() & ~F.isnan(c)
+    return c.isNotNull()
+
+
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, NumericType) and f.name not in exclude]

@@ -8,7 +8,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, FloatType, NumericType,
                                StructField, StructType)
 
 from cargolens.functions.dates import parse_date, repaired_pair
-from cargolens.functions.missing import is_missing, present
+from cargolens.functions.missing import is_missing, known, present
 from cargolens.operators.quantiles import scalar_quantiles
 
 
@@ -25,8 +25,8 @@ def split_tagged(tagged: DataFrame, flag: str = "is_train") -> tuple[DataFrame,
 
 def filter_by_sign(df: DataFrame, col: str, strict: bool = True) -> DataFrame:
     """Keep ``col > 0`` (or ``>= 0``); null and NaN fall out."""
-    v = present(df, col)
-    return df.where(v > 0 if strict else v >= 0)
+    c = F.col(col)
+    return df.where(known(df, col) & (c > 0 if strict else c >= 0))
 
 
 def abs_repair(df: DataFrame, col: str) -> DataFrame:
@@ -60,8 +60,8 @@ def trim_percentile(df: DataFrame, col: str, lo: float = 2.5, hi: float = 97.5,
                     method: str = "exact") -> tuple[DataFrame, float, float]:
     """Keep rows with ``q_lo <= x <= q_hi``; missing values are dropped."""
     qlo, qhi = percentile_bounds(df, col, lo, hi, method)
-    v = present(df, col)
-    return df.where(v.between(F.lit(qlo), F.lit(qhi))), qlo, qhi
+    c = F.col(col)
+    return df.where(known(df, col) & c.between(F.lit(qlo), F.lit(qhi))), qlo, qhi
 
 
 def trim_percentile_strict(df: DataFrame, col: str, lo: float = 2.5, hi: float = 97.5,
@@ -69,7 +69,8 @@ def trim_percentile_strict(df: DataFrame, col: str, lo: float = 2.5, hi: float =
     """Drop rows at or beyond either bound; returns the kept rows and a one-row tail count."""
     qlo, qhi = percentile_bounds(df, col, lo, hi, method)
     v = present(df, col)
-    kept = df.where((v > F.lit(qlo)) & (v < F.lit(qhi)))
+    c = F.col(col)
+    kept = df.where(known(df, col) & (c > F.lit(qlo)) & (c < F.lit(qhi)))
     summary = df.agg(
         F.lit(qlo).cast("double").alias("lo"), F.lit(qhi).cast("double").alias("hi"),
         F.count_if(v <= F.lit(qlo)).alias("below"), F.count_if(v >= F.lit(qhi)).alias("above"),
@@ -88,7 +89,7 @@ def iqr_fences(df: DataFrame, col: str, k: float, method: str = "exact"):
 def trim_iqr(df: DataFrame, col: str, k: float = 3.0, method: str = "exact") -> DataFrame:
     """Keep ``Q1 - k*IQR <= x <= Q3 + k*IQR``."""
     _q1, _q3, lo, hi = iqr_fences(df, col, k, method)
-    return df.where(present(df, col).between(F.lit(lo), F.lit(hi)))
+    return df.where(known(df, col) & F.col(col).between(F.lit(lo), F.lit(hi)))
 
 
 def deduplicate(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.functions.missing import present
+from cargolens.functions.missing import known, present
 
 CHUNK = 1_000_000
 
@@ -58,7 +58,7 @@ def ordered_positions(df: DataFrame, value: str, ranges: int | None = None) -> D
 def ecdf(df: DataFrame, value: str) -> DataFrame:
     """Sorted values against step heights i / n."""
     pos = ordered_positions(df, value)
-    n = df.where(present(df, value).isNotNull()).count()
+    n = df.where(known(df, value)).count()
     return pos.select("i", "value", (F.col("i") / F.lit(float(n))).alias("step"))
 
 
