@@ -371,3 +371,46 @@ SELECT Hospital_Id,
             THEN 'validation' ELSE 'train' END AS split
 FROM deliveries
 """
+
+MEAN_IMPUTED_MEASURES_SQL = """
+WITH m AS (
+  SELECT avg(Supplier_Reliability) FILTER (WHERE NOT isnan(Supplier_Reliability)) AS r,
+         avg(Equipment_Height) FILTER (WHERE NOT isnan(Equipment_Height)) AS h,
+         avg(Equipment_Width) FILTER (WHERE NOT isnan(Equipment_Width)) AS w,
+         avg(Equipment_Weight) FILTER (WHERE NOT isnan(Equipment_Weight)) AS g,
+         avg(Equipment_Value) FILTER (WHERE NOT isnan(Equipment_Value)) AS v
+  FROM deliveries
+)
+SELECT Hospital_Id,
+  CASE WHEN Supplier_Reliability IS NULL OR isnan(Supplier_Reliability) THEN m.r
+       ELSE Supplier_Reliability END AS Supplier_Reliability,
+  CASE WHEN Equipment_Height IS NULL OR isnan(Equipment_Height) THEN m.h
+       ELSE Equipment_Height END AS Equipment_Height,
+  CASE WHEN Equipment_Width IS NULL OR isnan(Equipment_Width) THEN m.w
+       ELSE Equipment_Width END AS Equipment_Width,
+  CASE WHEN Equipment_Weight IS NULL OR isnan(Equipment_Weight) THEN m.g
+       ELSE Equipment_Weight END AS Equipment_Weight,
+  CASE WHEN Equipment_Value IS NULL OR isnan(Equipment_Value) THEN m.v
+       ELSE Equipment_Value END AS Equipment_Value
+FROM deliveries, m
+"""
+
+NEGATIVE_COST_TO_MEAN_SQL = """
+WITH m AS (
+  SELECT avg(Transport_Cost) AS m FROM deliveries
+  WHERE Transport_Cost >= 0 AND NOT isnan(Transport_Cost)
+)
+SELECT Hospital_Id,
+  CASE WHEN Transport_Cost IS NULL OR isnan(Transport_Cost) OR Transport_Cost < 0 THEN m.m
+       ELSE Transport_Cost END AS Transport_Cost
+FROM deliveries, m
+"""
+
+COMPLETE_DELIVERY_ROWS_SQL = """
+SELECT * FROM deliveries
+WHERE COLUMNS(*) IS NOT NULL
+  AND NOT isnan(Supplier_Reliability) AND NOT isnan(Equipment_Height)
+  AND NOT isnan(Equipment_Width) AND NOT isnan(Equipment_Weight)
+  AND NOT isnan(Equipment_Value) AND NOT isnan(Base_Transport_Fee)
+  AND NOT isnan(Transport_Cost)
+"""

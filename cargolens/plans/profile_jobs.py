@@ -333,7 +333,7 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 
 def top_suppliers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The suppliers with the most labelled shipments, with their share of rows."""
+    """The ``k`` suppliers with the most labelled shipments, ranked (ties by name)."""
     df = deliveries(spark, tables_dir).where(F.col("Supplier_Name").isNotNull())
     counts = df.groupBy("Supplier_Name").agg(F.count(F.lit(1)).alias("rows"))
     top = counts.orderBy(F.desc("rows"), "Supplier_Name").limit(k)
@@ -353,3 +353,16 @@ def top_suppliers_by_median_cost(spark: SparkSession, tables_dir: str, k: int =
     return _frame(spark, [(i + 1, s, q, n) for i, (s, q, n) in enumerate(best)],
                   "rank int, Supplier_Name string, median_cost double, rows bigint")
 
+
+
+# What ``top_suppliers`` returns, stated in SQL (DuckDB) over the table as a view of the same
+# name; the tests compare the job with it.
+TOP_SUPPLIERS_SQL = """
+WITH counts AS (
+  SELECT Supplier_Name, count(*) AS rows FROM deliveries
+  WHERE Supplier_Name IS NOT NULL GROUP BY Supplier_Name
+)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, Supplier_Name) AS INTEGER) AS rank,
+       Supplier_Name, rows
+FROM counts ORDER BY rows DESC, Supplier_Name LIMIT 20
+"""

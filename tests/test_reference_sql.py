@@ -9,6 +9,7 @@ import pytest
 
 from cargolens.plans import cleaning_jobs as cleaning
 from cargolens.plans import feed_jobs as feed
+from cargolens.plans import profile_jobs as profile
 
 CASES = {
     "label_filter_log": (cleaning.label_filter_log, cleaning.POSITIVE_LOG_COST_SQL),
@@ -18,6 +19,10 @@ CASES = {
     "group_mean_encode": (cleaning.group_mean_encode, cleaning.SUPPLIER_MEAN_COST_SQL),
     "holdout_split": (cleaning.holdout_split, cleaning.HASH_HOLDOUT_SQL),
     "upsert_feed_latest": (feed.upsert_feed_latest, feed.LATEST_FEED_VERSION_SQL),
+    "impute_mean": (cleaning.impute_mean, cleaning.MEAN_IMPUTED_MEASURES_SQL),
+    "negative_to_mean": (cleaning.negative_to_mean, cleaning.NEGATIVE_COST_TO_MEAN_SQL),
+    "drop_null_rows": (cleaning.drop_null_rows, cleaning.COMPLETE_DELIVERY_ROWS_SQL),
+    "top_suppliers": (profile.top_suppliers, profile.TOP_SUPPLIERS_SQL),
 }
 TABLES = ["deliveries", "delivery_requests", "delivery_feed"]
 
