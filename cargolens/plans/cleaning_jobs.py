@@ -414,3 +414,17 @@ WHERE COLUMNS(*) IS NOT NULL
   AND NOT isnan(Equipment_Value) AND NOT isnan(Base_Transport_Fee)
   AND NOT isnan(Transport_Cost)
 """
+
+HASH_FOLDS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT Hospital_Id FROM deliveries WHERE Hospital_Id IS NOT NULL
+), ranked AS (
+  SELECT Hospital_Id,
+         CAST((row_number() OVER (
+                 ORDER BY ('0x' || substr(md5('42:' || Hospital_Id), 1, 8))::BIGINT,
+                          Hospital_Id) - 1) % 10 AS INTEGER) AS fold
+  FROM ids
+)
+SELECT d.Hospital_Id, r.fold
+FROM deliveries d LEFT JOIN ranked r ON d.Hospital_Id = r.Hospital_Id
+"""

@@ -366,3 +366,50 @@ SELECT CAST(row_number() OVER (ORDER BY rows DESC, Supplier_Name) AS INTEGER) AS
        Supplier_Name, rows
 FROM counts ORDER BY rows DESC, Supplier_Name LIMIT 20
 """
+
+
+# What ``null_profile`` returns, stated in SQL (DuckDB): one branch per column of deliveries.
+NULL_PROFILE_SQL = """
+WITH counts AS (
+  SELECT 'Hospital_Id' AS column_name, count(*) FILTER (WHERE Hospital_Id IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Supplier_Name' AS column_name, count(*) FILTER (WHERE Supplier_Name IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Supplier_Reliability' AS column_name, count(*) FILTER (WHERE Supplier_Reliability IS NULL OR isnan(Supplier_Reliability)) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Equipment_Height' AS column_name, count(*) FILTER (WHERE Equipment_Height IS NULL OR isnan(Equipment_Height)) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Equipment_Width' AS column_name, count(*) FILTER (WHERE Equipment_Width IS NULL OR isnan(Equipment_Width)) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Equipment_Weight' AS column_name, count(*) FILTER (WHERE Equipment_Weight IS NULL OR isnan(Equipment_Weight)) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Equipment_Type' AS column_name, count(*) FILTER (WHERE Equipment_Type IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Equipment_Value' AS column_name, count(*) FILTER (WHERE Equipment_Value IS NULL OR isnan(Equipment_Value)) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Base_Transport_Fee' AS column_name, count(*) FILTER (WHERE Base_Transport_Fee IS NULL OR isnan(Base_Transport_Fee)) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'CrossBorder_Shipping' AS column_name, count(*) FILTER (WHERE CrossBorder_Shipping IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Urgent_Shipping' AS column_name, count(*) FILTER (WHERE Urgent_Shipping IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Installation_Service' AS column_name, count(*) FILTER (WHERE Installation_Service IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Transport_Method' AS column_name, count(*) FILTER (WHERE Transport_Method IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Fragile_Equipment' AS column_name, count(*) FILTER (WHERE Fragile_Equipment IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Hospital_Info' AS column_name, count(*) FILTER (WHERE Hospital_Info IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Rural_Hospital' AS column_name, count(*) FILTER (WHERE Rural_Hospital IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Order_Placed_Date' AS column_name, count(*) FILTER (WHERE Order_Placed_Date IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Delivery_Date' AS column_name, count(*) FILTER (WHERE Delivery_Date IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Hospital_Location' AS column_name, count(*) FILTER (WHERE Hospital_Location IS NULL) AS missing FROM deliveries
+  UNION ALL
+  SELECT 'Transport_Cost' AS column_name, count(*) FILTER (WHERE Transport_Cost IS NULL OR isnan(Transport_Cost)) AS missing FROM deliveries
+), total AS (SELECT count(*) AS n FROM deliveries)
+SELECT column_name, missing, 100.0 * missing / n AS pct FROM counts, total
+"""

@@ -23,6 +23,8 @@ CASES = {
     "negative_to_mean": (cleaning.negative_to_mean, cleaning.NEGATIVE_COST_TO_MEAN_SQL),
     "drop_null_rows": (cleaning.drop_null_rows, cleaning.COMPLETE_DELIVERY_ROWS_SQL),
     "top_suppliers": (profile.top_suppliers, profile.TOP_SUPPLIERS_SQL),
+    "null_profile": (profile.null_profile, profile.NULL_PROFILE_SQL),
+    "kfold_assign": (cleaning.kfold_assign, cleaning.HASH_FOLDS_SQL),
 }
 TABLES = ["deliveries", "delivery_requests", "delivery_feed"]
 
