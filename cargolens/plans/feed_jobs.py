@@ -109,3 +109,71 @@ SELECT Hospital_Id, record_id, received_at, first_received_at, versions, Supplie
        Transport_Cost
 FROM ranked WHERE rn = 1
 """
+
+
+# What ``load_feed`` returns, stated in SQL (DuckDB): texts cleaned, then typed, and a field
+# counted as bad when it held text that did not survive typing.
+TYPED_FEED_SQL = r"""
+WITH cleaned AS (
+  SELECT record_id, received_at,
+    CASE WHEN trim(Hospital_Id) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Hospital_Id) END AS Hospital_Id,
+    CASE WHEN trim(Supplier_Name) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Supplier_Name) END AS Supplier_Name,
+    CASE WHEN trim(Supplier_Reliability) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Supplier_Reliability) END AS Supplier_Reliability,
+    CASE WHEN trim(Equipment_Height) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Equipment_Height) END AS Equipment_Height,
+    CASE WHEN trim(Equipment_Width) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Equipment_Width) END AS Equipment_Width,
+    CASE WHEN trim(Equipment_Weight) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Equipment_Weight) END AS Equipment_Weight,
+    CASE WHEN trim(Equipment_Type) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Equipment_Type) END AS Equipment_Type,
+    CASE WHEN trim(Equipment_Value) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Equipment_Value) END AS Equipment_Value,
+    CASE WHEN trim(Base_Transport_Fee) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Base_Transport_Fee) END AS Base_Transport_Fee,
+    CASE WHEN trim(CrossBorder_Shipping) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(CrossBorder_Shipping) END AS CrossBorder_Shipping,
+    CASE WHEN trim(Urgent_Shipping) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Urgent_Shipping) END AS Urgent_Shipping,
+    CASE WHEN trim(Installation_Service) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Installation_Service) END AS Installation_Service,
+    CASE WHEN trim(Transport_Method) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Transport_Method) END AS Transport_Method,
+    CASE WHEN trim(Fragile_Equipment) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Fragile_Equipment) END AS Fragile_Equipment,
+    CASE WHEN trim(Hospital_Info) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Hospital_Info) END AS Hospital_Info,
+    CASE WHEN trim(Rural_Hospital) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Rural_Hospital) END AS Rural_Hospital,
+    CASE WHEN trim(Order_Placed_Date) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Order_Placed_Date) END AS Order_Placed_Date,
+    CASE WHEN trim(Delivery_Date) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Delivery_Date) END AS Delivery_Date,
+    CASE WHEN trim(Hospital_Location) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Hospital_Location) END AS Hospital_Location,
+    CASE WHEN trim(Transport_Cost) NOT IN ('', 'NA', 'nan', 'N/A', 'null', '-') THEN trim(Transport_Cost) END AS Transport_Cost
+  FROM delivery_feed
+), typed AS (
+  SELECT record_id, received_at,
+    Hospital_Id,
+    Supplier_Name,
+    CASE WHEN regexp_full_match(Supplier_Reliability, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Supplier_Reliability AS DOUBLE) END AS Supplier_Reliability,
+    CASE WHEN regexp_full_match(Equipment_Height, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Height AS DOUBLE) END AS Equipment_Height,
+    CASE WHEN regexp_full_match(Equipment_Width, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Width AS DOUBLE) END AS Equipment_Width,
+    CASE WHEN regexp_full_match(Equipment_Weight, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Weight AS DOUBLE) END AS Equipment_Weight,
+    Equipment_Type,
+    CASE WHEN regexp_full_match(Equipment_Value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Value AS DOUBLE) END AS Equipment_Value,
+    CASE WHEN regexp_full_match(Base_Transport_Fee, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Base_Transport_Fee AS DOUBLE) END AS Base_Transport_Fee,
+    CASE lower(CrossBorder_Shipping) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END AS CrossBorder_Shipping,
+    CASE lower(Urgent_Shipping) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END AS Urgent_Shipping,
+    CASE lower(Installation_Service) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END AS Installation_Service,
+    Transport_Method,
+    CASE lower(Fragile_Equipment) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END AS Fragile_Equipment,
+    Hospital_Info,
+    CASE lower(Rural_Hospital) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END AS Rural_Hospital,
+    CAST(try_strptime(Order_Placed_Date, '%m/%d/%y') AS DATE) AS Order_Placed_Date,
+    CAST(try_strptime(Delivery_Date, '%m/%d/%y') AS DATE) AS Delivery_Date,
+    Hospital_Location,
+    CASE WHEN regexp_full_match(Transport_Cost, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Transport_Cost AS DOUBLE) END AS Transport_Cost,
+    CAST(CAST(Supplier_Reliability IS NOT NULL AND (CASE WHEN regexp_full_match(Supplier_Reliability, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Supplier_Reliability AS DOUBLE) END) IS NULL AS INTEGER)
+      + CAST(Equipment_Height IS NOT NULL AND (CASE WHEN regexp_full_match(Equipment_Height, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Height AS DOUBLE) END) IS NULL AS INTEGER)
+      + CAST(Equipment_Width IS NOT NULL AND (CASE WHEN regexp_full_match(Equipment_Width, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Width AS DOUBLE) END) IS NULL AS INTEGER)
+      + CAST(Equipment_Weight IS NOT NULL AND (CASE WHEN regexp_full_match(Equipment_Weight, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Weight AS DOUBLE) END) IS NULL AS INTEGER)
+      + CAST(Equipment_Value IS NOT NULL AND (CASE WHEN regexp_full_match(Equipment_Value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Equipment_Value AS DOUBLE) END) IS NULL AS INTEGER)
+      + CAST(Base_Transport_Fee IS NOT NULL AND (CASE WHEN regexp_full_match(Base_Transport_Fee, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Base_Transport_Fee AS DOUBLE) END) IS NULL AS INTEGER)
+      + CAST(CrossBorder_Shipping IS NOT NULL AND (CASE lower(CrossBorder_Shipping) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END) IS NULL AS INTEGER)
+      + CAST(Urgent_Shipping IS NOT NULL AND (CASE lower(Urgent_Shipping) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END) IS NULL AS INTEGER)
+      + CAST(Installation_Service IS NOT NULL AND (CASE lower(Installation_Service) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END) IS NULL AS INTEGER)
+      + CAST(Fragile_Equipment IS NOT NULL AND (CASE lower(Fragile_Equipment) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END) IS NULL AS INTEGER)
+      + CAST(Rural_Hospital IS NOT NULL AND (CASE lower(Rural_Hospital) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END) IS NULL AS INTEGER)
+      + CAST(Order_Placed_Date IS NOT NULL AND (CAST(try_strptime(Order_Placed_Date, '%m/%d/%y') AS DATE)) IS NULL AS INTEGER)
+      + CAST(Delivery_Date IS NOT NULL AND (CAST(try_strptime(Delivery_Date, '%m/%d/%y') AS DATE)) IS NULL AS INTEGER)
+      + CAST(Transport_Cost IS NOT NULL AND (CASE WHEN regexp_full_match(Transport_Cost, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Transport_Cost AS DOUBLE) END) IS NULL AS INTEGER) AS INTEGER) AS bad_fields
+  FROM cleaned
+)
+SELECT *, bad_fields = 0 AND Hospital_Id IS NOT NULL AS valid FROM typed
+"""

@@ -19,6 +19,7 @@ CASES = {
     "group_mean_encode": (cleaning.group_mean_encode, cleaning.SUPPLIER_MEAN_COST_SQL),
     "holdout_split": (cleaning.holdout_split, cleaning.HASH_HOLDOUT_SQL),
     "upsert_feed_latest": (feed.upsert_feed_latest, feed.LATEST_FEED_VERSION_SQL),
+    "load_feed": (feed.load_feed, feed.TYPED_FEED_SQL),
     "impute_mean": (cleaning.impute_mean, cleaning.MEAN_IMPUTED_MEASURES_SQL),
     "negative_to_mean": (cleaning.negative_to_mean, cleaning.NEGATIVE_COST_TO_MEAN_SQL),
     "drop_null_rows": (cleaning.drop_null_rows, cleaning.COMPLETE_DELIVERY_ROWS_SQL),
