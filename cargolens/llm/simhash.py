@@ -22,6 +22,7 @@ from cargolens.llm.scratch import Scratch
 from cargolens.llm.words import join_words, split_words, text_slices
 
 PLAN_SAMPLE = 4000
+COMPARE = 0.02  # cost of comparing two fingerprints, against that of one probe row
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
@@ -88,7 +89,7 @@ def plan_probes(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[lis
                 for t in range(-1, max_bits - used + 1):
                     probes = sum(_choose(len(part), k) for k in range(t + 1))
                     near = max((apart <= t).mean(), 2.0 ** -len(part) * probes) if t >= 0 else 0
-                    new = cost + total * probes + total * total / 2 * near
+                    new = cost + total * probes + COMPARE * total * total / 2 * near
                     if used + t + 1 not in grown or new < grown[used + t + 1][0]:
                         grown[used + t + 1] = (new, [*chosen, t])
             table = grown
@@ -120,9 +121,9 @@ def _flipped(bits: list[int], radius: int):
 def link_fingerprints(prints: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``max_bits`` of each other.
 
-    Probing leaves the fingerprints that share a part's neighbourhood with another one.  Two of
-    them are within ``max_bits`` exactly if some 64-bit value lies between them, at distances that
-    add up to no more than that.  Each such meeting value links its few members to the nearest of
+    Fingerprints that share a part's neighbourhood are compared, and those with a true neighbour
+    stay.  Two of them are within ``max_bits`` exactly if some 64-bit value lies between them, at
+    distances that add up to no more than that.  Each such meeting value links its few members to the nearest of
     them, so a dense cloud of near copies gives links in proportion to its size, not its square.
     """
     total = prints.count()
@@ -133,9 +134,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int, scratch: Scratch) -> Dat
                  .bitwiseXOR(F.lit(flip)).alias("value"))
         for i, (part, t) in enumerate(probes) for flip, _ in _flips(part, t)])
     probed = prints.select("bits", F.explode(keys).alias("key")).select("bits", "key.*")
-    shared = probed.groupBy("part", "value").agg(F.count("*").alias("n")).where("n > 1").select("part", "value")
-    candidates = probed.join(shared, ["part", "value"], "left_semi").select("bits").distinct()
-    meet = candidates.select("bits", F.explode(_flipped(list(range(64)), (max_bits + 1) // 2)).alias("f"))
+    other = probed.select(F.col("part").alias("p"), F.col("value").alias("v"), F.col("bits").alias("other"))
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("other")))
+    near = probed.join(other, (F.col("part") == F.col("p")) & (F.col("value") == F.col("v"))
+                       & apart.between(1, max_bits), "left_semi")
+    meet = near.select("bits").distinct().select("bits", F.explode(_flipped(list(range(64)), (max_bits + 1) // 2)).alias("f"))
     groups = (meet.groupBy(F.col("bits").bitwiseXOR(F.col("f.mask")).alias("between"))
               .agg(F.collect_list(F.struct(F.col("f.far").alias("far"), "bits")).alias("members"))
               .where(F.size("members") > 1)
@@ -164,6 +167,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Documents with a null id all stay, since nothing tells them apart.
+    """
+    groups = near_duplicates(docs, shingle, max_bits)
+    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct()
+    return docs.join(extra, docs["doc_id"] == F.col("extra_id"), "left_anti")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, by three-word shingles and two bits."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle=3, max_bits=2)
