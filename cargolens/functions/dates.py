@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cargolens.functions.missing import strip
+
 # Month/day/two-digit year, zero padding optional.
 MDY = "M/d/yy"
 # Formats tried in turn when no format is given.
@@ -27,7 +29,7 @@ def fix_two_digit_century(d: Column) -> Column:
 
 def parse_date(c, fmt: str = MDY) -> Column:
     """Parse trimmed text with ``fmt``; text that does not parse, or an impossible day, is null."""
-    d = F.try_to_date(F.trim(_col(c)), fmt)
+    d = F.try_to_date(strip(_col(c)), fmt)
     if "yy" in fmt and "yyyy" not in fmt:
         d = fix_two_digit_century(d)
     return d

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def strip(c: Column) -> Column:
+    """Text without white space at its ends; Spark's own trim takes spaces only."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 def is_floating(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, FloatType, NumericType,
                                StructField, StructType)
 
 from cargolens.functions.dates import parse_date, repaired_pair
-from cargolens.functions.missing import is_missing, known, present
+from cargolens.functions.missing import is_missing, known, present, strip
 from cargolens.operators.quantiles import scalar_quantiles
 
 
@@ -171,7 +171,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def parse_decimal(c) -> "F.Column":
     """Trimmed text to double when it is a plain decimal number, else null."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    t = strip(F.col(c) if isinstance(c, str) else c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.missing import present
 
-MAX_LEVELS = 10_000
-
 
 def group_mean_encode(train: DataFrame, df: DataFrame, by: str, col: str,
                       out: str) -> DataFrame:
@@ -32,12 +30,10 @@ def frequency_encode(train: DataFrame, df: DataFrame, by: str, out: str,
             .withColumn(out, F.coalesce(F.col("_n"), F.lit(unseen)).cast("long")).drop("_n"))
 
 
-def fit_levels(df: DataFrame, col: str, limit: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-null levels; fails above ``limit`` rather than flood the driver."""
+def fit_levels(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-null levels.  Each becomes a column, so they are the model's own size."""
     rows = (df.select(F.col(col).cast("string").alias("v")).where(F.col("v").isNotNull())
-            .distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} levels")
+            .distinct().collect())
     return sorted(r["v"] for r in rows)
 
 

@@ -6,9 +6,9 @@ merge rule is associative and commutative, so merging a feed in any split into b
 order, yields the same table.  Rerunning a batch is harmless: the table keeps a log of the
 ``record_id`` values it has absorbed and a batch contributes only rows not in that log.
 
-On disk the table is a folder of immutable Parquet snapshots and record logs plus a small
-``_latest`` pointer written by rename; a merge writes new files and then moves the pointer,
-so a crash in the middle leaves the previous version intact.
+On disk the table is a folder of immutable Parquet snapshots and record logs plus small numbered
+pointers.  A merge writes its files first and then a pointer with the next number; readers follow the
+highest.  No pointer is ever deleted or replaced, so a stop at any moment leaves a whole version.
 
 Work per merge:
 
@@ -68,9 +68,15 @@ class LatestTable:
         self.spark, self.path, self.key, self.value_cols = spark, path.rstrip("/"), key, value_cols
 
     def _pointer(self) -> dict | None:
-        text = storage.read_text(self.spark, f"{self.path}/{POINTER}")
+        text = storage.read_text(self.spark, f"{self.path}/{POINTER}-{self._version():09d}")
         return json.loads(text) if text else None
 
+    def _version(self) -> int:
+        """Number of the newest pointer; 0 before the first merge."""
+        names = [n.removeprefix(f"{POINTER}-") for n in storage.list_children(self.spark, self.path)
+                 if n.startswith(f"{POINTER}-")]
+        return max([int(n) for n in names if n.isdigit()], default=0)
+
     def read(self) -> DataFrame | None:
         """The current snapshot, or None before the first merge."""
         p = self._pointer()
@@ -103,6 +109,6 @@ class LatestTable:
             current.unionByName(delta), self.key, self.value_cols)
         merged.write.parquet(f"{self.path}/{state_name}")
         records = (p["records"] if p else []) + [rec_name]
-        storage.write_text(self.spark, f"{self.path}/{POINTER}",
+        storage.write_text(self.spark, f"{self.path}/{POINTER}-{self._version() + 1:09d}",
                            json.dumps({"state": state_name, "records": records}))
         return added

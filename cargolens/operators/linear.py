@@ -21,6 +21,7 @@ follows from its own statistics in closed form.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -116,6 +117,8 @@ def gram_moments(df: DataFrame, features: list[str], label: str,
         n = pm[0, 0]
         mean = pm[0, 1:] / n
         cen = pm[1:, 1:] - n * np.outer(mean, mean)
+        constant = np.diag(cen) <= 1e-12 * np.diag(pm)[1:]  # only rounding is left of its spread
+        cen[constant, :] = cen[:, constant] = 0.0
         mkey = (int(key) if integral else key) if by else None
         out[mkey] = Moments(n=float(n), mean_x=mean[:-1], mean_y=float(mean[-1]),
                             sxx=cen[:-1, :-1], sxy=cen[:-1, -1], syy=float(cen[-1, -1]))
@@ -200,7 +203,7 @@ def ols(features: list[str], m: Moments) -> LinearFit:
 
 
 def _coordinate_descent(s: np.ndarray, c: np.ndarray, n: float, l1: float, l2: float,
-                        max_sweeps: int = 200_000, tol: float = 1e-12) -> np.ndarray:
+                        tol: float = 1e-12) -> np.ndarray:
     """Minimise ``(w'Sw - 2c'w) / 2n + l1 |w|_1 + l2 / 2 |w|^2`` and polish on the active set."""
     p = len(c)
     w = np.zeros(p)
@@ -209,7 +212,7 @@ def _coordinate_descent(s: np.ndarray, c: np.ndarray, n: float, l1: float, l2: f
     thr = n * l1
     den = diag + n * l2
     scale = np.maximum(np.sqrt(np.maximum(diag, 0.0)), 1e-300)
-    for sweep in range(max_sweeps):
+    for sweep in count():
         biggest = 0.0
         for j in range(p):
             if den[j] <= 0:
@@ -227,7 +230,6 @@ def _coordinate_descent(s: np.ndarray, c: np.ndarray, n: float, l1: float, l2: f
                 return polished
             if biggest < tol * 1e-3:
                 return w
-    return w
 
 
 def _polish(s, c, n, l1, l2, w) -> np.ndarray | None:

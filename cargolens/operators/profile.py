@@ -170,6 +170,8 @@ def kde_curve(df: DataFrame, x: Column, points: int = 200) -> DataFrame:
     if not n:
         return spark.createDataFrame([], "idx int, t double, density double")
     h = (s or 0.0) * n ** (-0.2)
+    if h == 0:  # all values are equal: a density has no finite height
+        return spark.createDataFrame([], "idx int, t double, density double")
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     idx = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx")
     t = F.lit(lo) + F.col("idx") * F.lit(step)

@@ -27,9 +27,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from cargolens.functions.missing import present
 
-_MAX_PASSES = 16
-_BROADCAST_TARGETS = 200_000
-
 
 def _ranks_for(n: int, p: float) -> tuple[int, int, float]:
     pos = (n - 1) * p
@@ -86,14 +83,8 @@ def exact_quantiles(
                 targets[tid] = {"key": key, "rank": r, "lo": lo, "hi": hi, "value": None}
             wanted.append((key, p, k, k2, frac, n))
 
-    for _ in range(_MAX_PASSES):
-        open_ids = [t for t, d in targets.items() if d["value"] is None]
-        if not open_ids:
-            break
-        _refine(spark, base, by, targets, open_ids, bins)
-    unresolved = [t for t, d in targets.items() if d["value"] is None]
-    if unresolved:
-        raise RuntimeError(f"quantile selection did not converge for {len(unresolved)} ranks")
+    while open_ids := [t for t, d in targets.items() if d["value"] is None]:
+        _refine(spark, base, by, targets, open_ids, bins)  # each pass narrows every open bracket
 
     out = []
     for key, p, k, k2, frac, n in wanted:
@@ -106,15 +97,12 @@ def exact_quantiles(
 
 def _refine(spark: SparkSession, base: DataFrame, by: list[str], targets: dict,
             open_ids: list[int], bins: int) -> None:
-    bins = max(16, min(bins, 400_000 // max(1, len(open_ids))))
     fields = [StructField(b, base.schema[b].dataType, True) for b in by]
     fields += [StructField("_tid", LongType(), False), StructField("_lo", DoubleType(), False),
                StructField("_hi", DoubleType(), False)]
     rows = [tuple(targets[t]["key"]) + (t, float(targets[t]["lo"]), float(targets[t]["hi"]))
             for t in open_ids]
     tdf = spark.createDataFrame(rows, StructType(fields))
-    if len(rows) <= _BROADCAST_TARGETS:
-        tdf = F.broadcast(tdf)
     if by:
         joined = base.join(tdf, on=by, how="inner")
     else:

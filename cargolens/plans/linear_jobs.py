@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from cargolens import storage
 from cargolens.functions.scalars import inverse_log1p
 from cargolens.operators import linear
-from cargolens.operators.split import is_validation, kfold_assign
+from cargolens.operators.split import is_validation, key_ranks
 from cargolens.plans.design import Design, shipment_design
 from cargolens.sources.files import predictions_sink, trials_sink, write_table
-from cargolens.sources.tables import ID, LABEL
+from cargolens.sources.tables import ID, LABEL, deliveries
 
 ALPHAS = [0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0, 100000.0]
 SEED = 42
@@ -39,9 +39,12 @@ def _split_moments(design: Design) -> dict:
     return linear.gram_moments(tagged, design.features, LABEL, by="_side")
 
 
-def _fold_moments(design: Design, k: int = 10) -> dict:
-    return linear.gram_moments(kfold_assign(design.train, ID, k, SEED), design.features,
-                               LABEL, by="fold")
+def _fold_moments(design: Design, spark: SparkSession, tables_dir: str, k: int = 10) -> dict:
+    """Moments per fold.  Folds rank every shipment id, also those the preparation leaves out, so a
+    shipment keeps its fold whatever rows a model is trained on."""
+    ranks = key_ranks(deliveries(spark, tables_dir), ID, SEED)
+    folds = ranks.select(ID, (F.col("rank") % k).cast("int").alias("fold"))
+    return linear.gram_moments(design.train.join(folds, ID), design.features, LABEL, by="fold")
 
 
 def coefficients_frame(spark, fit: linear.LinearFit) -> DataFrame:
@@ -186,7 +189,7 @@ def _cv_table(folds: dict, features: list[str], fitter) -> list[tuple[int, float
 def cross_validate_ridge(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
     """Ten-fold error of ridge; mean and population std of the fold MSEs on every row."""
     d = shipment_design(spark, tables_dir)
-    rows = _cv_table(_fold_moments(d), d.features, lambda f, m: linear.ridge(f, m, alpha))
+    rows = _cv_table(_fold_moments(d, spark, tables_dir), d.features, lambda f, m: linear.ridge(f, m, alpha))
     mses = np.array([r[2] for r in rows])
     return frame(spark, [r + (float(mses.mean()), float(mses.std())) for r in rows],
                  "fold int, rows bigint, mse double, r2 double, mean_mse double, std_mse double")
@@ -210,7 +213,7 @@ def _ranked(grid):
 def grid_search_cv_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge penalty chosen by ten-fold MSE over eight alphas; writes the trial table."""
     d = shipment_design(spark, tables_dir)
-    rows = _ranked(_ridge_grid(_fold_moments(d), d.features, ALPHAS))
+    rows = _ranked(_ridge_grid(_fold_moments(d, spark, tables_dir), d.features, ALPHAS))
     trials = frame(spark, rows, "alpha double, mean_mse double, std_mse double, rank int")
     return trials_sink(trials, storage.run_folder(spark, "grid_search_cv_ridge") + "/trials")
 
@@ -218,7 +221,7 @@ def grid_search_cv_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coarse_to_fine_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight-alpha grid, then ten even steps from 0.1x to 2x the winner on the same folds."""
     d = shipment_design(spark, tables_dir)
-    folds = _fold_moments(d)
+    folds = _fold_moments(d, spark, tables_dir)
     coarse = _ridge_grid(folds, d.features, ALPHAS)
     best = min(coarse, key=lambda r: (r[1], r[0]))[0]
     fine_alphas = list(np.linspace(0.1 * best, 2.0 * best, 10))
@@ -232,7 +235,7 @@ def coarse_to_fine_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refit_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge at the cross-validated best alpha, refitted on all labelled rows."""
     d = shipment_design(spark, tables_dir)
-    folds = _fold_moments(d)
+    folds = _fold_moments(d, spark, tables_dir)
     grid = _ranked(_ridge_grid(folds, d.features, ALPHAS))
     alpha = [g for g in grid if g[3] == 1][0][0]
     fit = linear.ridge(d.features, linear.merge_all(list(folds.values())), alpha)

@@ -43,7 +43,6 @@ ONE_HOT = ["Equipment_Type", "Transport_Method", "Hospital_Info", "Order_Year_Nu
 ENGINEERED = ["Days_to_Delivery", "Order_Month_Num", "Order_Weekday", "Equipment_Area"]
 BASE_FEATURES = ["Equipment_Weight", "Equipment_Value", "Base_Transport_Fee", *FLAGS,
                  "Rural_Hospital", *ENGINEERED]
-MAX_LEVELS = 10_000
 
 
 def keep_labelled_positive(tagged: DataFrame) -> DataFrame:
@@ -110,9 +109,7 @@ def _fit_levels(derived: DataFrame) -> dict:
     stacked = derived.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in ONE_HOT
     ])).alias("kv")).select("kv.k", "kv.v").where(F.col("v").isNotNull()).distinct()
-    rows = stacked.limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"one-hot columns have more than {MAX_LEVELS} levels in total")
+    rows = stacked.collect()
     levels = {c: [] for c in ONE_HOT}
     for r in rows:
         levels[r["k"]].append(r["v"])

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from cargolens.functions.missing import strip
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -52,7 +54,7 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_text(c: Column) -> Column:
     """Trimmed text; missing-value tokens become null."""
-    t = F.trim(c)
+    t = strip(c)
     return F.when(~t.isin(NA_TOKENS), t)
 
 
@@ -84,6 +86,15 @@ def typed_columns(raw: DataFrame) -> tuple[dict[str, Column], Column]:
     return out, sum(bad[1:], bad[0])
 
 
+def failing_fields(raw: DataFrame) -> Column:
+    """Names of the fields whose text does not fit, and of the shipment id where it is missing."""
+    typed, _ = typed_columns(raw)
+    checked = {*NUMBER_FIELDS, *FLAG_FIELDS, *DATE_FIELDS}
+    return F.array_compact(F.array(*[
+        F.when(typed[name].isNull() & (F.lit(name == ID) | clean_text(F.col(name)).isNotNull()), F.lit(name))
+        for name in DELIVERY_COLUMNS if name in checked or name == ID]))
+
+
 def type_feed(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One typed row per feed row with ``bad_fields`` and ``valid``.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from cargolens.functions.missing import strip
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from cargolens.functions.dates import parse_date
@@ -27,7 +29,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
         if isinstance(f.dataType, (DoubleType, FloatType)):
             out[f.name] = F.when(~F.isnan(c), c)
         elif f.dataType.simpleString() == "string":
-            out[f.name] = F.when(~F.trim(c).isin(NA_TOKENS), c)
+            out[f.name] = F.when(~strip(c).isin(NA_TOKENS), c)
     return df.withColumns(out)
 
 
