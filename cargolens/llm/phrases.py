@@ -6,7 +6,8 @@
    block asked about, and stream the block's documents through it to locate every occurrence.
 3. Windows around an occurrence are compared over the whole corpus, and the first one stays.
 
-Words enter the automaton as one character each, so a phrase is a string of six characters.
+Words enter the automaton as 16-bit codes of two characters each.  A small alphabet keeps every state's
+list of next characters short.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ PHRASE = 6
 
 
 def _codes(hashes: np.ndarray) -> np.ndarray:
-    """One character code per word, below the surrogate range."""
-    return (hashes % np.uint64(0xD7FF) + np.uint64(1)).astype(np.uint16)
+    """A 16-bit code per word."""
+    return hashes.astype(np.uint16)
 
 
 def _windows(words: Words, window: int) -> np.ndarray:
@@ -79,12 +80,13 @@ def _locate(codes: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     found = np.zeros(len(codes), bool)
     if len(phrases) and len(codes):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        text = phrases.tobytes().decode("utf-16-le")
-        for i in range(0, len(text), PHRASE):
-            automaton.add_word(text[i:i + PHRASE])
+        text, size = phrases.tobytes().decode("latin-1"), 2 * PHRASE
+        for i in range(0, len(text), size):
+            automaton.add_word(text[i:i + size])
         automaton.make_automaton()
-        ends = np.fromiter((end for end, _ in automaton.iter(codes.tobytes().decode("utf-16-le"))), np.int64)
-        found[ends - PHRASE + 1] = True
+        ends = np.fromiter((end for end, _ in automaton.iter(codes.tobytes().decode("latin-1"))), np.int64)
+        begins = ends - size + 1
+        found[begins[begins % 2 == 0] // 2] = True  # a word begins at an even place only
     return found
 
 
