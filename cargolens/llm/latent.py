@@ -49,12 +49,18 @@ def read_benchmark(items: DataFrame) -> Benchmark:
     return Benchmark([i for i, _ in kept], [p for _, p in kept], np.unique(hashes))
 
 
-def _sum_units(values: np.ndarray, unit: np.ndarray, n_units: int) -> np.ndarray:
-    """Sum of the rows of each unit; rows are in order of their units."""
-    out = np.zeros((n_units, values.shape[1]), np.float32)
-    if len(unit):
-        at = np.flatnonzero(np.diff(unit, prepend=-1))
-        out[unit[at]] = np.add.reduceat(values, at, axis=0)
+def _sum_rows(source: np.ndarray, row: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+    """Sum of ``source[row]`` over each group; ``group`` is in ascending order.
+
+    Adds the first row of every group, then the second, and so on: few wide vector operations.
+    """
+    out = np.zeros((n_groups, source.shape[1]), np.float32)
+    if len(group):
+        begins = np.flatnonzero(np.diff(group, prepend=-1))
+        place = np.arange(len(group)) - np.repeat(begins, np.diff(np.append(begins, len(group))))
+        order = np.argsort(place, kind="stable")
+        for at in np.split(order, np.cumsum(np.bincount(place))[:-1]):
+            out[group[at]] += source[row[at]]
     return out
 
 
@@ -104,7 +110,7 @@ class LatentSpace:
         """(text, item, cosine, share of the item's words found in order), best passage of each pair."""
         words = split_words(texts, lower=True)
         hashes, first, unit, term = self.bench.locate(words, self.wanted)
-        passages = _with_next(_sum_units(self.terms[term], unit, int(first[-1])), first) if first[-1] else np.zeros((0, self.terms.shape[1]), np.float32)
+        passages = _with_next(_sum_rows(self.terms, term, unit, int(first[-1])), first) if first[-1] else np.zeros((0, self.terms.shape[1]), np.float32)
         passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
         best = {}
         for lo in range(0, len(passages), 8192):
@@ -158,10 +164,9 @@ def fit_space(docs: DataFrame, bench: Benchmark, dims: int = 160, common: float
                 _, first, unit, term = bench.locate(split_words(part.column(0), lower=True), wanted)
                 if not len(term):
                     continue
-                image = _with_next(_sum_units(random[term], unit, int(first[-1])), first)
+                image = _with_next(_sum_rows(random, term, unit, int(first[-1])), first)
                 order = np.argsort(term, kind="stable")
-                at = np.flatnonzero(np.diff(term[order], prepend=-1))
-                sketch[term[order][at]] += np.add.reduceat(image[unit[order]], at, axis=0)
+                sketch += _sum_rows(image, unit[order], term[order], len(weight))
         rows = np.flatnonzero(np.abs(sketch).sum(1))
         yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array([r.tobytes() for r in sketch[rows]], pa.binary())],
                                          ["term", "image"])
