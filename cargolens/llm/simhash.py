@@ -170,10 +170,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
-    Documents with a null id all stay, since nothing tells them apart.
+    Documents with a null id all stay, since nothing tells them apart.  The ids to leave out grow with
+    the documents, so the join is a sort-merge join at every size.
     """
     groups = near_duplicates(docs, shingle, max_bits)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct()
+    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct().hint("merge")
     return docs.join(extra, docs["doc_id"] == F.col("extra_id"), "left_anti")
 
 
