@@ -26,7 +26,7 @@ from cargolens.llm.words import hash_spans, split_words, text_slices
 
 SHARD = ("part int, shard int, doc_ids array<long>, symbols_of array<int>, ids_of array<int>, base int, "
          "rules binary, rule_lengths binary, symbols binary, n_ids long")
-_CELLS = 1 << 22
+_CELLS = 1 << 21
 _LETTER = np.zeros(256, np.int8)
 _LETTER[[*range(65, 91), *range(97, 123)]] = 1
 _LETTER[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'"]] = 2
@@ -188,7 +188,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     def run(batches):
         shard, tokens = 0, _word_tokens(model.value)
         for batch in batches:
-            for piece in text_slices(batch, "text", max_bytes=8 << 20, max_rows=50_000):
+            for piece in text_slices(batch, "text", max_bytes=5 << 20, max_rows=50_000):
                 ids, first = tokens.encode(piece.column(1))
                 count = np.diff(first) + 1
                 ids = np.insert(ids, first[1:], end_id)
