@@ -76,11 +76,18 @@ def _level_name(col: str, level) -> str:
     return f"{col}_{level}"
 
 
-class _PrepParams(Params):
+class FittedState(Params):
+    """What a preparation has learned, kept as JSON so that it is saved with the model."""
+
     state = Param(Params._dummy(), "state", "fitted state as JSON", TypeConverters.toString)
 
+    def fitted(self) -> dict:
+        if not self.isSet(self.state):
+            raise ValueError("the preparation is not fitted")
+        return json.loads(self.getOrDefault(self.state))
+
 
-class ShipmentPreparation(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
+class ShipmentPreparation(Estimator, FittedState, DefaultParamsReadable, DefaultParamsWritable):
     """Learns fill values and one-hot levels from a table stacked by ``union_tagged``."""
 
     @keyword_only
@@ -121,7 +128,7 @@ def _fit_levels(derived: DataFrame) -> dict:
     return levels
 
 
-class ShipmentPreparationModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
+class ShipmentPreparationModel(Model, FittedState, DefaultParamsReadable, DefaultParamsWritable):
     """Replays the fitted preparation; output is id, is_train, features, log label."""
 
     @keyword_only
@@ -130,17 +137,20 @@ class ShipmentPreparationModel(Model, _PrepParams, DefaultParamsReadable, Defaul
         if state is not None:
             self._set(state=state)
 
-    def _state(self) -> dict:
-        if not self.isDefined(self.state) or not self.isSet(self.state):
-            raise ValueError("the preparation is not fitted")
-        return json.loads(self.getOrDefault(self.state))
-
     def feature_columns(self) -> list[str]:
-        levels = self._state()["levels"]
+        levels = self.fitted()["levels"]
         return BASE_FEATURES + [_level_name(c, lv) for c in ONE_HOT for lv in levels[c][1:]]
 
+    def readable(self, tagged: DataFrame) -> DataFrame:
+        """Id, is_train, log label and features of a stacked table, with categories not yet encoded."""
+        st = self.fitted()
+        rows = _derived(keep_labelled_positive(tagged), st["medians"], st["modes"])
+        rows = rows.withColumns({c: binary_encode(F.col(c)) for c in FLAGS + ["Rural_Hospital"]})
+        label = F.when(F.col("is_train") == 1, F.log1p(LABEL)).alias(LABEL)
+        return rows.select(ID, "is_train", label, *BASE_FEATURES, *ONE_HOT)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        st = self._state()
+        st = self.fitted()
         if "is_train" not in dataset.columns:
             dataset = dataset.withColumn("is_train", F.lit(0))
         if LABEL not in dataset.columns:
@@ -179,5 +189,5 @@ def preparation_save_reload(spark: SparkSession, tables_dir: str, model_dir: str
     path = model_dir or storage.run_folder(spark, "preparation") + "/model"
     fit_preparation(deliveries(spark, tables_dir), requests(spark, tables_dir)).save(path)
     fresh = spark.newSession()
-    model = ShipmentPreparationModel.load(path)
+    model = ShipmentPreparationModel.read().session(fresh).load(path)
     return model.transform(requests(fresh, tables_dir)).drop("is_train")
