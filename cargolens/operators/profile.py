@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,8 +161,8 @@ def corrected_shape(n: int, g1: float | None, g2: float | None) -> tuple:
 def kde_curve(df: DataFrame, x: Column, points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth ``s * n^(-1/5)`` on an even grid.
 
-    Each row contributes to every grid point inside one map-side-combined aggregate; the grid
-    (``points`` values) is a literal, so nothing grows with the data but the scan.
+    Each partition adds up its rows' kernels with NumPy and emits ``points`` sums, so the shuffle
+    does not grow with the rows.
     """
     spark = df.sparkSession
     base = df.select(x.alias("x")).where(F.col("x").isNotNull())
@@ -172,15 +174,21 @@ def kde_curve(df: DataFrame, x: Column, points: int = 200) -> DataFrame:
     h = (s or 0.0) * n ** (-0.2)
     if h == 0:  # all values are equal: a density has no finite height
         return spark.createDataFrame([], "idx int, t double, density double")
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    idx = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx")
-    t = F.lit(lo) + F.col("idx") * F.lit(step)
-    expanded = base.select("x", idx).withColumn("t", t)
-    z = (F.col("t") - F.col("x")) / F.lit(h)
-    kern = F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
-    agg = expanded.groupBy("idx").agg(F.sum(kern).alias("_k"))
-    return agg.select(F.col("idx").cast("int"), (F.lit(lo) + F.col("idx") * F.lit(step)).alias("t"),
-                      (F.col("_k") / F.lit(n * h)).alias("density"))
+    grid = np.linspace(lo, hi, points)
+
+    def run(batches):
+        total = np.zeros(points)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                x = batch.column(0)[at:at + 1000].to_numpy()
+                total += np.exp(-0.5 * ((grid[:, None] - x) / h) ** 2).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(points)), pa.array(grid), pa.array(total)],
+                                         ["idx", "t", "kernels"])
+
+    sums = base.mapInArrow(run, "idx long, t double, kernels double").groupBy("idx", "t").agg(
+        F.sum("kernels").alias("kernels"))
+    return sums.select(F.col("idx").cast("int"), "t",
+                       (F.col("kernels") / F.lit(n * h * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:

@@ -6,31 +6,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.functions.missing import strip
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
 from cargolens.functions.dates import parse_date
 
 # Text that means "missing" in exported CSV files.
-NA_TOKENS = ["", "NA", "nan", "N/A", "null", "-"]
+NA_TOKENS = ["", "NA", "N/A", "nan", "NaN", "null", "-"]
+NUMBER = r"^[+-]?(Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)$"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV; NA tokens become null and NaN in doubles becomes null.
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
+             multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV; a value that is exactly one of the NA tokens becomes null.
 
-    With no schema the types are inferred (one extra pass); production jobs pass a schema.
+    Types are decided after that: a column whose other values are all numbers is double, any
+    other is string, found in one extra pass.  Production jobs pass a schema and save the pass.
+    Values may hold line breaks; without them, ``multi_line=False`` lets Spark split large files.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    out = {}
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            out[f.name] = F.when(~F.isnan(c), c)
-        elif f.dataType.simpleString() == "string":
-            out[f.name] = F.when(~strip(c).isin(NA_TOKENS), c)
-    return df.withColumns(out)
+    text = (spark.read.option("header", True).option("escape", '"')
+            .option("multiLine", multi_line).csv(path))
+    known = text.select(*[F.when(~F.col(f"`{c}`").isin(NA_TOKENS), F.col(f"`{c}`")).alias(c)
+                          for c in text.columns])
+    if schema is not None:
+        types = {f.name: f.dataType for f in schema.fields}
+    else:
+        words = known.agg(*[F.count_if(~F.col(f"`{c}`").rlike(NUMBER)).alias(c)
+                            for c in known.columns]).first()
+        types = {c: "string" if n else "double" for c, n in zip(known.columns, words)}
+    return known.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items()])
 
 
 def csv_scan_dates(spark: SparkSession, path: str, date_cols: list[str], fmt: str = "M/d/yy",
