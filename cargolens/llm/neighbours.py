@@ -2,12 +2,14 @@
 
 Vectors are divided over posting lists of nearly equal size.  A vector near the border of its list is
 also copied to the lists next to it.  A query finds its nearest centroids by walking a graph that is
-held in memory, and probes the lists whose distance is within a ratio of the nearest one's.
+held in memory, and probes the lists whose distance is within a ratio of the nearest one's.  How many
+lists it may probe grows with the number of lists, so that recall holds on large tables.
 Distances to the lists' vectors are exact.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,10 +104,12 @@ def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def post(vectors: DataFrame, centroids, width: int, ratio: float) -> DataFrame:
     """Pack vectors by the lists whose centres are within ``ratio`` of the nearest one's distance."""
+    rows = max(1, min(512, 24_576 // width))  # a walk holds a dozen centres per vector and list
+
     def run(batches):
         for batch in batches:
-            for lo in range(0, batch.num_rows, 512):
-                ids, x = _arrays(batch.slice(lo, 512))
+            for lo in range(0, batch.num_rows, rows):
+                ids, x = _arrays(batch.slice(lo, rows))
                 lists, far = centroids.value.nearest(x, width)
                 row, rank = np.nonzero(far <= ratio * far[:, :1] + 1e-12)
                 yield _pack(lists[row, rank], ids[row], x[row])
@@ -120,6 +124,14 @@ def _merge(packed: DataFrame, size: int) -> DataFrame:
             .groupBy("list", "part").agg(F.collect_list(F.struct("ids", "vectors")).alias("packs")))
 
 
+def probes_of(lists: int, least: int = 48) -> int:
+    """How many of ``lists`` posting lists a query may probe.
+
+    Neighbours spread over more lists as these get finer, so the number follows the root of theirs.
+    """
+    return min(lists, max(least, math.ceil(3 * math.sqrt(lists))))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, list_size: int = 400,
                        max_lists: int = 4096, max_sample: int = 40_000, copies: int = 4, border: float = 1.1,
                        probes: int = 48, reach: float = 1.5) -> DataFrame:
@@ -127,7 +139,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, list
 
     Both tables have vec_id and embedding.  Returns query_id, rank, vec_id, score (the distance);
     ties go to the smaller vec_id.  The centroids are fitted on at most ``max_sample`` vectors, drawn
-    by a hash; every vector is posted.  Repeated rows of an id count once.
+    by a hash; every vector is posted.  Repeated rows of an id count once.  ``probes`` is the least
+    number of lists that a query may probe; see ``probes_of``.
     """
     spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession, "neighbours")
     usable = scratch.save(usable_vectors(vectors))
@@ -140,7 +153,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, list
     centroids = spark.sparkContext.broadcast(fit_centroids(x, lists))
     dims = x.shape[1]
     stored = scratch.save(_merge(post(usable, centroids, copies, border), 4096))
-    asked = scratch.save(_merge(post(usable_vectors(queries).where(F.size("v") == dims), centroids, probes, reach), 256))
+    asked = scratch.save(_merge(post(usable_vectors(queries).where(F.size("v") == dims), centroids,
+                               probes_of(lists, probes), reach), 256))
 
     def search(batches):
         for batch in batches:

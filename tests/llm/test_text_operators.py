@@ -189,6 +189,18 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert neighbours.nearest_neighbours(table.where("false"), table).count() == 0
 
 
+def test_neighbours_are_found_among_many_more_lists_than_probes(spark):
+    x = np.random.default_rng(2).normal(size=(24_000, 16)).round(3)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))}))
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 400 = 0"), k=10, list_size=12).collect()
+    hits = 0
+    for q in range(0, len(x), 400):
+        far = ((x - x[q]) ** 2).sum(1)
+        far[q] = np.inf
+        hits += len({r["vec_id"] for r in got if r["query_id"] == q} & set(np.argsort(far)[:10].tolist()))
+    assert hits >= 0.9 * 600
+
+
 def test_licences_by_sentences_in_order(spark):
     grant, notice = licences.SENTENCES["mit-grant"], licences.SENTENCES["mit-notice"]
     rows = [(1, f"Intro\n{grant[:80]}\n{grant[80:]}\n\n{notice} More."), (2, f"{notice} {grant}"), (3, None),
