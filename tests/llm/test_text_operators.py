@@ -209,6 +209,34 @@ def test_licences_by_sentences_in_order(spark):
     assert {(r["doc_id"], r["licence"], len(r["sentences"])) for r in got} == {(1, "MIT", 2), (4, "Apache-2.0", 1)}
 
 
+def test_reserved_rights_and_notices_of_every_licence_family(spark):
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    by, later = "as published by\nthe Free Software Foundation; either", "or (at your option) any later version."
+    bsd = "\n".join(licences.SENTENCES[f"bsd-{part}"] for part in ("grant", "source", "binary"))
+    texts = {
+        "Copyright 2020 Made-up Name. All rights reserved.": "All-Rights-Reserved",
+        f"Copyright 2020 Made-up Name. All rights reserved.\n\n{bsd}": "BSD-2-Clause",
+        f"This program {free} General\nPublic License {by} version 2 of the License, {later}\n\nThis program is distributed "
+        "in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without more.": "GPL-2.0-or-later",
+        f"This program {free} General Public License version 2 as published by the Free Software Foundation.": "GPL-2.0-only",
+        f"This library {free} Lesser General Public License {by} version 2.1 of the License, {later}": "LGPL-2.1-or-later",
+        f"This program {free} Affero General Public License {by} version 3 of the License, {later}": "AGPL-3.0-or-later",
+        f"This program {free} General Public License {by} version 3 of the License, {later}": "GPL-3.0-or-later",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/\n": "EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "They reserved all rights to the hall.": None,
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r["doc_id"], r["licence"]) for r in licences.find_licences(table).collect())
+    assert got == [(i, licence) for i, licence in enumerate(texts.values()) if licence]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = lambda i, **arguments: {"id": i, "name": "add", "arguments": arguments}
     turn = lambda n, role, body: (1, n, role, body if isinstance(body, str) or body is None else json.dumps(body))
