@@ -145,14 +145,17 @@ def fit_space(docs: DataFrame, bench: Benchmark, dims: int = 160, common: float
               nearness: float = 0.4, coverage: float = 0.7) -> LatentSpace:
     """Latent space of all documents' passages and of the benchmark.
 
-    Terms in more than ``common`` of the units carry no weight, unless that would leave none.  The
+    Terms in more than ``common`` of the units carry no weight, except the rarer half of each item's
+    terms: an item that is itself that frequent, or has only common words, keeps its place.  The
     benchmark's own passages weigh as much as all documents, so each item has a place in the space.
     """
     if not bench.items:
         return LatentSpace(bench, np.zeros(0, bool), np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), nearness, coverage)
     counts, total = passage_counts(docs, bench)
     wanted = counts <= max(common * total, 20)
-    wanted |= not wanted.any()
+    for item in bench.items:
+        own = np.searchsorted(bench.terms, np.unique(item))
+        wanted[own[np.argsort(counts[own], kind="stable")][:(len(own) + 1) // 2]] = True
     weight = np.where(wanted, np.log((total + 2) / (counts + 1)), 0).astype(np.float32)
     dims = min(dims, len(bench.terms))
     random = np.random.default_rng(11).standard_normal((len(bench.terms), dims)).astype(np.float32) * weight[:, None]

@@ -131,6 +131,20 @@ def test_benchmark_items_are_found_whole_and_paraphrased(spark, docs, nothing):
     assert latent.find_leaks(nothing, latent.fit_space(nothing, bench)).count() == 0
 
 
+def test_frequent_benchmark_items_are_found_in_every_copy(spark):
+    rng = np.random.default_rng(4)
+    fill, rare = [f"fill{i}" for i in range(60)], [f"rare{i}" for i in range(400)]
+    items = [" ".join(f"asked{i}" for i in range(30)), " ".join(rng.permutation(fill)[:30]),
+             *(" ".join(rng.choice(rare, 30)) for _ in range(20))]
+    text = lambda i: " ".join([*rng.choice(fill, 35), *([items[0]] if i % 3 == 0 else [items[1]] if i % 50 == 1 else []),
+                               *rng.choice(fill + rare[:20], 35)])
+    table = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    bench = latent.read_benchmark(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {(r["doc_id"], r["item_id"]) for r in latent.find_leaks(table, latent.fit_space(table, bench)).collect()}
+    assert found >= {(i, 0) for i in range(0, 600, 3)}
+    assert found >= {(i, 1) for i in range(1, 600, 50) if i % 3}
+
+
 def test_pieces_have_the_best_score_and_restore_every_text(docs):
     model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert all(r["restored"] for r in pieces.encode_documents(docs, model).collect())
