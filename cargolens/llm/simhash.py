@@ -44,19 +44,19 @@ def simhash(texts: pa.Array, shingle: int) -> np.ndarray:
     return np.packbits(2 * ones > shingles[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a long) of every document.
+def fingerprints(docs: DataFrame, shingle: int = 3, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` (longs) and ``bits`` (the fingerprint as a long) of every document.
 
     Null and empty texts have fingerprint zero; a text shorter than a shingle is one shingle.
     """
     def run(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                bits = simhash(part.column(1), shingle).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits)], ["doc_id", "bits"])
+                bits = simhash(part.column(len(keys)), shingle).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keys)], pa.array(bits)], [*keys, "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, bits long")
+    return docs.select(*(F.col(k).cast("long") for k in keys), F.col("text").cast("string")).mapInArrow(
+        run, ", ".join(f"{k} long" for k in (*keys, "bits")))
 
 
 def plan_probes(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[list[int], int]]:
@@ -148,6 +148,13 @@ def link_fingerprints(prints: DataFrame, max_bits: int, scratch: Scratch) -> Dat
                         .select(F.col("hub.bits").alias("a"), F.col("m.bits").alias("b")).distinct())
 
 
+def _grouped(distinct: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
+    """Distinct fingerprints and their other columns, with the ``component`` that each belongs to."""
+    groups = connected_components(link_fingerprints(distinct.select("bits"), max_bits, scratch), scratch)
+    return (distinct.join(groups, distinct.bits == groups.node, "left")
+            .select(*distinct.columns, F.coalesce("component", "bits").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -158,9 +165,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     scratch = Scratch(docs.sparkSession, "simhash")
     printed = scratch.save(fingerprints(docs, shingle))
     distinct = scratch.save(printed.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(link_fingerprints(distinct.select("bits"), max_bits, scratch), scratch)
-    named = (distinct.join(groups, distinct.bits == groups.node, "left")
-             .select("bits", "first_id", F.coalesce("component", "bits").alias("component")))
+    named = _grouped(distinct, max_bits, scratch)
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_bits = named.join(first, "component").select("bits", "component_id")
     return scratch.finish(printed.join(by_bits, "bits").select(
@@ -170,12 +175,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
-    Documents with a null id all stay, since nothing tells them apart.  The ids to leave out grow with
-    the documents, so the join is a sort-merge join at every size.
+    Rows are told apart by a key of their own, so repeated and null ids are no exception; a null id
+    stays only if its group has no other.  The rows to keep grow with the documents, so the join is a
+    sort-merge join at every size.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct().hint("merge")
-    return docs.join(extra, docs["doc_id"] == F.col("extra_id"), "left_anti")
+    scratch = Scratch(docs.sparkSession, "distinct-documents")
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    stored = scratch.save(plain.withColumn("row", F.monotonically_increasing_id()))
+    key, text = (F.col(f"c{docs.columns.index(name)}").alias(name) for name in ("doc_id", "text"))
+    printed = scratch.save(fingerprints(stored.select(key, "row", text), shingle, ("doc_id", "row")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    distinct = scratch.save(printed.groupBy("bits").agg(first))
+    kept = _grouped(distinct, max_bits, scratch).groupBy("component").agg(F.min("first").alias("first"))
+    return scratch.finish(stored.join(kept.select("first.row").hint("merge"), "row", "left_semi")
+                          .drop("row").toDF(*docs.columns))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

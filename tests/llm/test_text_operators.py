@@ -72,6 +72,13 @@ def test_simhash_groups_equal_brute_force(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    a, b, c = ("".join(f"{letter}{i} " for i in range(50)) for letter in "abc")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (2, c)])
+
+
 def test_repeated_passages_equal_brute_force(docs, nothing):
     seen, want = set(), {}
     for i, t in enumerate(_texts()):
