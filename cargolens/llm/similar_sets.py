@@ -258,8 +258,10 @@ def similar_documents(docs: DataFrame, shingle: int = 3, num: int = 90, den: int
     printed = scratch.save(_with_tiles(texts, shingle, num, den))
     tiles = printed.select("node", F.explode("tiles").alias("tile"))
     shared = tiles.groupBy("tile").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
-    near = tiles.join(shared.select("tile", "hub"), "tile").where("node <> hub")
-    families = connected_components(near.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), scratch)
+    near = (tiles.join(shared.select("tile", "hub"), "tile").where("node <> hub")
+            .groupBy("node").agg(F.array_sort(F.collect_set("hub")).alias("hubs")))  # no more than the node has tiles
+    links = near.select(F.col("hubs")[0].alias("a"), F.explode(F.concat(F.array("node"), F.expr("slice(hubs, 2, size(hubs))"))).alias("b"))
+    families = connected_components(links.distinct(), scratch)
 
     known = printed.where("node is not null")
     one = F.min(F.struct("doc_id", "text_key")).alias("one")
