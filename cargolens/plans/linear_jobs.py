@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cargolens import storage
 from cargolens.functions.scalars import inverse_log1p
-from cargolens.operators import linear
+from cargolens.operators import linear, polynomial
 from cargolens.operators.split import is_validation, key_ranks
 from cargolens.plans.design import Design, shipment_design
 from cargolens.sources.files import predictions_sink, trials_sink, write_table
@@ -446,26 +446,32 @@ def _subset(m: linear.Moments, idx: list[int]) -> linear.Moments:
 
 # ---------------------------------------------------------------- polynomial ridge
 
+def _expansion(spark: SparkSession, tables_dir: str) -> polynomial.Expansion:
+    d = shipment_design(spark, tables_dir)
+    return polynomial.gather(d.train, d.features, LABEL, is_validation(ID, 0.2, SEED))
+
+
 def polynomial_ridge(spark: SparkSession, tables_dir: str, alpha: float = 73.333) -> DataFrame:
     """Ridge on degree-two monomials of the standardised features, hash split, log scale."""
-    from cargolens.operators.encode import fit_standard, polynomial_columns, standard_scale
-
-    d = shipment_design(spark, tables_dir)
-    side = F.when(is_validation(ID, 0.2, SEED), F.lit("validation")).otherwise(F.lit("train"))
-    tagged = d.train.withColumn("_side", side)
-    stats = fit_standard(tagged.where(F.col("_side") == "train"), d.features)
-    short = {f: f"x{i}" for i, f in enumerate(d.features)}
-    scaled = standard_scale(tagged, stats)
-    terms = polynomial_columns(d.features, 2, short)
-    expanded = scaled.select("_side", *terms, F.col(LABEL))
-    names = expanded.columns[1:-1]
-    parts = linear.gram_moments(expanded, names, LABEL, by="_side")
-    fit = linear.ridge(names, parts["train"], alpha)
+    found = _expansion(spark, tables_dir)
+    terms = found.terms("scale")
+    errors = polynomial.ridge_errors(found, terms, alpha)
+    return frame(spark, [(s, terms.shape[1], float(mse), math.sqrt(mse), float(r2)) for s, (mse, r2) in errors.items()],
+                 "split string, terms int, mse double, rmse double, r2 double")
+
+
+def polynomial_step_orders(spark: SparkSession, tables_dir: str, alpha: float = 73.333, keep: int = 100) -> DataFrame:
+    """Validation error of the same ridge after five orders of scaling, squaring and selecting features."""
+    found = _expansion(spark, tables_dir)
+    raw, scaled = found.terms("raw"), found.terms("scale")
+    orders = {"expand": raw, "expand,scale": polynomial.standardised(found, raw), "scale,expand": scaled,
+              "scale,expand,scale": polynomial.standardised(found, scaled),
+              "minmax,expand,select": polynomial.most_correlated(found, found.terms("minmax"), keep)}
     rows = []
-    for s in ("train", "validation"):
-        mse, r2 = linear.mse_r2(fit, parts[s])
-        rows.append((s, len(names), mse, math.sqrt(mse), r2))
-    return frame(spark, rows, "split string, terms int, mse double, rmse double, r2 double")
+    for order, terms in orders.items():
+        errors = polynomial.ridge_errors(found, terms, alpha)
+        rows.append((order, terms.shape[1], *(math.sqrt(errors[s][0]) for s in ("train", "validation"))))
+    return frame(spark, rows, "step_order string, terms int, train_rmse double, val_rmse double")
 
 
 def select_k_best(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -24,7 +24,6 @@ import json
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ from cargolens.functions.scalars import binary_encode
 from cargolens.operators.impute import fit_modes
 from cargolens.operators.clean import union_tagged
 from cargolens.operators.quantiles import exact_quantiles
+from cargolens.operators.stages import FittedState
 from cargolens.sources.tables import (FLAGS, ID, LABEL, MEDIAN_FILLED, MODE_FILLED,
                                       deliveries, requests)
 
@@ -76,17 +76,6 @@ def _level_name(col: str, level) -> str:
     return f"{col}_{level}"
 
 
-class FittedState(Params):
-    """What a preparation has learned, kept as JSON so that it is saved with the model."""
-
-    state = Param(Params._dummy(), "state", "fitted state as JSON", TypeConverters.toString)
-
-    def fitted(self) -> dict:
-        if not self.isSet(self.state):
-            raise ValueError("the preparation is not fitted")
-        return json.loads(self.getOrDefault(self.state))
-
-
 class ShipmentPreparation(Estimator, FittedState, DefaultParamsReadable, DefaultParamsWritable):
     """Learns fill values and one-hot levels from a table stacked by ``union_tagged``."""
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark import keyword_only
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ from cargolens.functions import dates as D
 from cargolens.functions.missing import present
 from cargolens.functions.scalars import HOSPITAL_CLASS, binary_encode, flag_score
 from cargolens.operators import clean, encode, impute, profile
-from cargolens.plans.prepare import FittedState, fit_preparation
-from cargolens.sources.files import write_table
+from cargolens.operators.stages import ColumnTransform, FittedState, Ridge
+from cargolens.plans.prepare import fit_preparation
+from cargolens.sources.files import predictions_sink, write_table
 from cargolens.sources.tables import (DELIVERY_DATE, FLAGS, ID, LABEL, MEASURES, MODE_FILLED, ORDER_DATE,
                                       deliveries, requests)
 
@@ -150,11 +151,25 @@ def minimal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def median_mode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Medians and most frequent values of shipments with a cost of 0 or more; the cost stays as it is."""
     rows = _keep_train(_stacked(spark, tables_dir), F.col(LABEL) >= 0)
-    rows = _fill_from_train(rows, MEASURES, TEXTS_WITHOUT_CLASS)
     _, days = _days_after_repair()
-    rows = rows.withColumn("Delivery_Time_in_Days", days)
-    return _with_model_table(rows.select(*KEYS, *MEASURES, "Delivery_Time_in_Days", *TEXTS_WITHOUT_CLASS),
-                             storage.run_folder(spark, "median_mode_features"))
+    return _from_stages(rows.withColumn("Delivery_Time_in_Days", days),
+                        [*MEASURES, "Delivery_Time_in_Days", *TEXTS_WITHOUT_CLASS], [[MEASURES, ["median"]]],
+                        TEXTS_WITHOUT_CLASS, storage.run_folder(spark, "median_mode_features"))
+
+
+def _from_stages(rows: DataFrame, columns: list[str], numbers: list, texts: list[str], run: str) -> DataFrame:
+    """Numbers through their steps, most frequent values for texts, then 0/1 columns for the model table: one
+    pipeline, learned from the training rows and saved as ``learned`` for tables that come later."""
+    routed = {c for group, _ in numbers for c in group} | set(texts)
+    fill = ColumnTransform(routes=[*numbers, [texts, ["mode"]]], keep=[*KEYS, *[c for c in columns if c not in routed]],
+                           where="is_train = 1")
+    encode_texts = ColumnTransform(routes=[[texts, ["one_hot"]]], keep=[*KEYS, *[c for c in columns if c not in texts]],
+                                   where="is_train = 1")
+    model = Pipeline(stages=[fill, encode_texts]).fit(rows)
+    model.save(f"{run}/learned")
+    prepared = _saved(model.stages[0].transform(rows).select(*KEYS, *columns), f"{run}/prepared")
+    write_table(model.stages[1].transform(prepared), f"{run}/model")
+    return prepared
 
 
 class MeanModeModel(Model, FittedState, DefaultParamsReadable, DefaultParamsWritable):
@@ -196,12 +211,11 @@ def mean_mode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- logs and densities
 
-def _filled_with_log_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shipments with a cost, logged without its sign; all gaps filled, an inclusive duration included."""
+def _with_log_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments with a cost, logged without its sign, and requests; with an inclusive duration."""
     days = D.duration_days(D.parse_date(ORDER_DATE), D.parse_date(DELIVERY_DATE))
-    rows = _keep_train(_stacked(spark, tables_dir), F.col(LABEL).isNotNull()).withColumns({
+    return _keep_train(_stacked(spark, tables_dir), F.col(LABEL).isNotNull()).withColumns({
         LABEL: F.log1p(F.abs(LABEL)), "Delivery_Duration_Days": D.duration_days_inclusive(days).cast("double")})
-    return _fill_from_train(rows, [*MEASURES, "Delivery_Duration_Days"], TEXTS)
 
 
 SKEWED = ["Equipment_Weight", "Equipment_Value", "Base_Transport_Fee", "Delivery_Duration_Days"]
@@ -209,15 +223,17 @@ SKEWED = ["Equipment_Weight", "Equipment_Value", "Base_Transport_Fee", "Delivery
 
 def log_skew_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logs of the skewed measures and of the absolute cost, taken after all gaps are filled."""
-    rows = _filled_with_log_cost(spark, tables_dir).withColumns({c: F.log1p(c) for c in SKEWED})
-    return _with_model_table(rows.select(*KEYS, *MEASURES, "Delivery_Duration_Days", *TEXTS),
-                             storage.run_folder(spark, "log_skew_features"))
+    even = [c for c in MEASURES if c not in SKEWED]
+    return _from_stages(_with_log_cost(spark, tables_dir), [*MEASURES, "Delivery_Duration_Days", *TEXTS],
+                        [[even, ["median"]], [SKEWED, ["median", "log1p"]]], TEXTS,
+                        storage.run_folder(spark, "log_skew_features"))
 
 
 def density_recipe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, value and weight per size, and a count of services; all but height and width logged twice."""
     derived = ["Equipment_Volume", "Value_Density", "Weight_Density"]
-    rows = clean.replace_zero(_filled_with_log_cost(spark, tables_dir), ["Equipment_Height", "Equipment_Width"])
+    rows = _fill_from_train(_with_log_cost(spark, tables_dir), [*MEASURES, "Delivery_Duration_Days"], TEXTS)
+    rows = clean.replace_zero(rows, ["Equipment_Height", "Equipment_Width"])
     rows = rows.withColumn("Equipment_Volume", F.col("Equipment_Height") * F.col("Equipment_Width"))
     rows = rows.withColumns({
         "Value_Density": F.try_divide("Equipment_Value", "Equipment_Volume"),
@@ -285,3 +301,18 @@ def pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _keep_train(rows.withColumns(derived), F.col(LABEL).isNotNull()).select(*KEYS, *features)
     complete = _saved(rows.dropna(subset=features), f"{run}/complete")
     return _with_model_table(_trim(complete, 5, 95), run)
+
+
+def score_requests_pooled(spark: SparkSession, tables_dir: str, alpha: float = 0.8) -> DataFrame:
+    """Ridge on the pooled preparation: scaling, encoding and weights are learned from the shipments, saved as one
+    unit, loaded again, and price every request that the preparation keeps.  Predicted costs may be negative."""
+    rows, run = pooled_features(spark, tables_dir), storage.run_folder(spark, "score_requests_pooled")
+    texts = clean.select_by_type(rows, "categorical", exclude=(ID,))
+    numbers = [c for c in rows.columns if c not in (*KEYS, *texts)]
+    Pipeline(stages=[
+        ColumnTransform(routes=[[numbers, ["standard"]], [texts, ["one_hot"]]], keep=KEYS, where="is_train = 1"),
+        Ridge(label=LABEL, alpha=alpha, keep=["is_train"], where="is_train = 1"),
+    ]).fit(rows).save(f"{run}/model")
+    asked = rows.where("is_train = 0").drop(LABEL)
+    scored = PipelineModel.load(f"{run}/model").transform(asked).select(ID, F.col("prediction").alias(LABEL))
+    return predictions_sink(scored, f"{run}/predictions", ID, LABEL)
