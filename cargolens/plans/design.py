@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens import storage
 from cargolens.operators.impute import fit_medians
 from cargolens.plans.prepare import ShipmentPreparationModel, fit_preparation
 from cargolens.sources.tables import ID, LABEL, deliveries, requests
@@ -45,16 +46,22 @@ class Design:
         return self._fill(rows).select(ID, *self.features)
 
 
-def build_design(train_raw: DataFrame, score_raw: DataFrame,
-                 model: ShipmentPreparationModel | None = None) -> Design:
-    model = model or fit_preparation(train_raw, score_raw)
-    prepared = model.transform(union_tagged(train_raw, score_raw))
+def shipment_design(spark: SparkSession, tables_dir: str) -> Design:
+    """Fit the preparation, write the prepared rows once and build the design on that copy, so that medians,
+    statistics and scoring don't each repeat the preparation."""
+    train_raw, score_raw = deliveries(spark, tables_dir), requests(spark, tables_dir)
+    model = fit_preparation(train_raw, score_raw)
+    path = storage.run_folder(spark, "design") + "/prepared"
+    _spread(model.transform(union_tagged(train_raw, score_raw))).write.parquet(path)
+    prepared = spark.read.parquet(path)
     median = fit_medians(prepared.where(F.col("is_train") == 1), [DAYS])[DAYS]
     return Design(prepared, model.feature_columns(), median, model)
 
 
-def shipment_design(spark: SparkSession, tables_dir: str) -> Design:
-    return build_design(deliveries(spark, tables_dir), requests(spark, tables_dir))
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows of a table with few files, dealt out to enough tasks to keep every core busy."""
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
 
 
 def materialize(spark: SparkSession, design: Design, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -63,6 +70,6 @@ def materialize(spark: SparkSession, design: Design, folder: str) -> tuple[DataF
     Iterative learners scan the design many times; reading a narrow Parquet copy cuts the
     preparation out of every scan and out of the lineage.
     """
-    design.train.write.parquet(f"{folder}/train")
-    design.score.write.parquet(f"{folder}/score")
+    _spread(design.train).write.parquet(f"{folder}/train")
+    _spread(design.score).write.parquet(f"{folder}/score")
     return spark.read.parquet(f"{folder}/train"), spark.read.parquet(f"{folder}/score")
