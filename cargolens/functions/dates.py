@@ -11,8 +11,8 @@ from cargolens.functions.missing import strip
 
 # Month/day/two-digit year, zero padding optional.
 MDY = "M/d/yy"
-# Formats tried in turn when no format is given.
-AUTO_FORMATS = ["M/d/yy", "M/d/yyyy", "yyyy-M-d", "yyyy/M/d", "d-MMM-yyyy", "MMM d, yyyy"]
+# Ways of writing a date that are told apart when none is given; zero padding is optional in all.
+NOTATIONS = {"m/d/y": "M/d/yy", "d/m/y": "d/M/yy", "y-m-d": "yyyy-M-d"}
 
 
 def _col(c) -> Column:
@@ -35,14 +35,9 @@ def parse_date(c, fmt: str = MDY) -> Column:
     return d
 
 
-def parse_date_auto(c, strict: bool = False, formats: list[str] | None = None) -> Column:
-    """Parse with the first of ``formats`` that fits; unparseable non-null text raises if strict."""
-    parsed = F.coalesce(*[parse_date(c, f) for f in (formats or AUTO_FORMATS)])
-    if strict:
-        return F.when(_col(c).isNotNull() & parsed.isNull(),
-                      F.raise_error(F.concat(F.lit("unparseable date: "), _col(c)))
-                      ).otherwise(parsed)
-    return parsed
+def utc_date(c) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
 
 
 def repaired_pair(start: Column, end: Column) -> tuple[Column, Column, Column]:

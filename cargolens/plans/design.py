@@ -47,9 +47,13 @@ class Design:
 
 
 def shipment_design(spark: SparkSession, tables_dir: str) -> Design:
+    """The design of the labelled shipments and the requests."""
+    return build_design(spark, deliveries(spark, tables_dir), requests(spark, tables_dir))
+
+
+def build_design(spark: SparkSession, train_raw: DataFrame, score_raw: DataFrame) -> Design:
     """Fit the preparation, write the prepared rows once and build the design on that copy, so that medians,
     statistics and scoring don't each repeat the preparation."""
-    train_raw, score_raw = deliveries(spark, tables_dir), requests(spark, tables_dir)
     model = fit_preparation(train_raw, score_raw)
     path = storage.run_folder(spark, "design") + "/prepared"
     _spread(model.transform(union_tagged(train_raw, score_raw))).write.parquet(path)

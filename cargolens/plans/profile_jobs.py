@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cargolens import storage
 from cargolens.functions.missing import is_missing, present
 from cargolens.operators import clean, impute, profile, rank
+from cargolens.operators.grouped import grouped_medians
 from cargolens.operators.quantiles import scalar_quantiles
 from cargolens.sources.tables import ID, LABEL, MEASURES, deliveries, feed, requests
 
@@ -342,19 +344,16 @@ def top_suppliers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
 
 
 def top_suppliers_by_median_cost(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Suppliers with the highest interpolated median cost; exact grouped quantiles."""
-    from cargolens.operators.quantiles import exact_quantiles
-
+    """Suppliers with the highest interpolated median cost; only these reach the driver."""
     df = deliveries(spark, tables_dir)
-    base = df.select("Supplier_Name", present(df, LABEL).alias("v")).where(
-        F.col("Supplier_Name").isNotNull())
-    res = exact_quantiles(base, "v", [0.5], by=["Supplier_Name"])
-    best = sorted(((key[0], q, n) for key, _p, q, n in res), key=lambda r: (-r[1], r[0]))[:k]
-    return _frame(spark, [(i + 1, s, q, n) for i, (s, q, n) in enumerate(best)],
+    costs = df.select("Supplier_Name", present(df, LABEL).alias("v")).where(F.col("Supplier_Name").isNotNull())
+    path = storage.run_folder(spark, "top_suppliers_by_median_cost") + "/costs"
+    best = (grouped_medians(costs, ["Supplier_Name"], "v", path)
+            .orderBy(F.desc("median"), "Supplier_Name").limit(k).collect())
+    return _frame(spark, [(i + 1, r["Supplier_Name"], r["median"], r["n"]) for i, r in enumerate(best)],
                   "rank int, Supplier_Name string, median_cost double, rows bigint")
 
 
-
 # What ``top_suppliers`` returns, stated in SQL (DuckDB) over the table as a view of the same
 # name; the tests compare the job with it.
 TOP_SUPPLIERS_SQL = """

@@ -223,10 +223,14 @@ SKEWED = ["Equipment_Weight", "Equipment_Value", "Base_Transport_Fee", "Delivery
 
 def log_skew_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logs of the skewed measures and of the absolute cost, taken after all gaps are filled."""
+    return write_log_skew(spark, tables_dir, storage.run_folder(spark, "log_skew_features"))
+
+
+def write_log_skew(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """The same, with the model table in ``run``/model."""
     even = [c for c in MEASURES if c not in SKEWED]
     return _from_stages(_with_log_cost(spark, tables_dir), [*MEASURES, "Delivery_Duration_Days", *TEXTS],
-                        [[even, ["median"]], [SKEWED, ["median", "log1p"]]], TEXTS,
-                        storage.run_folder(spark, "log_skew_features"))
+                        [[even, ["median"]], [SKEWED, ["median", "log1p"]]], TEXTS, run)
 
 
 def density_recipe_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargolens.functions.dates import parse_date, repaired_pair
+from cargolens import storage
+from cargolens.functions.dates import parse_date, repaired_pair, utc_date
 from cargolens.functions.missing import present
+from cargolens.operators.grouped import grouped_medians
 from cargolens.plans.cleaning_jobs import drop_null_rows, label_filter_log
 from cargolens.sources.feed import clean_text, failing_fields, read_feed
 from cargolens.sources.tables import ID, LABEL, deliveries
@@ -29,7 +31,7 @@ def feed_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_late_arrivals(spark: SparkSession, tables_dir: str, late_after: int = 30) -> DataFrame:
     """Feed rows per month of delivery, and how many arrived more than ``late_after`` days later."""
     delivered = parse_date(clean_text(F.col("Delivery_Date")))
-    days = F.datediff(F.to_date("received_at"), F.col("delivered"))
+    days = F.datediff(utc_date("received_at"), F.col("delivered"))
     late = F.when(F.col("days") > late_after, F.col("days"))
     return (read_feed(spark, tables_dir).select("received_at", delivered.alias("delivered")).where("delivered is not null")
             .select(F.trunc("delivered", "month").alias("delivery_month"), days.alias("days")).groupBy("delivery_month")
@@ -47,11 +49,13 @@ def supplier_cost_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = table.select("Supplier_Name", F.trunc(ordered, "quarter").alias("order_quarter"),
                         present(table, LABEL).alias("cost")).where(
         "cost > 0 and Supplier_Name is not null and order_quarter is not null")
-    cost = F.log1p("cost")
+    rows = rows.withColumn("log_cost", F.log1p("cost"))
+    keys = ["Supplier_Name", "order_quarter"]
+    medians = grouped_medians(rows, keys, "log_cost", storage.run_folder(spark, "supplier_cost_drift") + "/costs")
     before = F.lag("mean_log_cost").over(Window.partitionBy("Supplier_Name").orderBy("order_quarter"))
-    return (rows.groupBy("Supplier_Name", "order_quarter").agg(
-        F.count("*").alias("shipments"), F.avg(cost).alias("mean_log_cost"), F.median(cost).alias("median_log_cost"))
-        .withColumn("mean_change", F.col("mean_log_cost") - before))
+    return (rows.groupBy(*keys).agg(F.count("*").alias("shipments"), F.avg("log_cost").alias("mean_log_cost"))
+            .join(medians.select(*keys, F.col("median").alias("median_log_cost")), keys)
+            .withColumn("mean_change", F.col("mean_log_cost") - before))
 
 
 def attach_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

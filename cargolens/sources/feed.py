@@ -25,9 +25,10 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from cargolens.functions.dates import parse_date
-from cargolens.sources.files import NA_TOKENS
 from cargolens.sources.tables import DELIVERY_COLUMNS, ID, table_path
 
+# Texts that export systems write for a missing value.  ``NaN`` isn't one: it is text in a number field.
+MISSING_TEXTS = ["", "NA", "nan", "N/A", "null", "-"]
 # Numeric fields of a shipment (the six measures and the cost).
 NUMBER_FIELDS = ["Supplier_Reliability", "Equipment_Height", "Equipment_Width",
                  "Equipment_Weight", "Equipment_Value", "Base_Transport_Fee", "Transport_Cost"]
@@ -55,7 +56,7 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_text(c: Column) -> Column:
     """Trimmed text; missing-value tokens become null."""
     t = strip(c)
-    return F.when(~t.isin(NA_TOKENS), t)
+    return F.when(~t.isin(MISSING_TEXTS), t)
 
 
 def to_number(text: Column) -> Column:

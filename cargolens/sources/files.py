@@ -3,6 +3,8 @@ split snapshots, predictions and trial tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +63,26 @@ def read_written(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return spark.read.schema(schema).parquet(path)
 
 
-def feature_table_write(df: DataFrame, path: str) -> None:
-    """Prepared features, label and id saved as one keyed Parquet table."""
-    write_table(df, path)
-
+def feature_table_write(df: DataFrame, path: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Save rows bucketed and sorted by their key, and read them back.
 
-def feature_table_read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    Feature tables with the same key and number of buckets join without a shuffle.  By default there is a
+    bucket for every shuffle partition.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"features_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
+def feature_table_read(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """Open a feature table that another session saved, with its buckets."""
+    name = f"features_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) "
+              f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
 
 
 def split_snapshot(df: DataFrame, path: str, split_col: str = "split") -> DataFrame:
