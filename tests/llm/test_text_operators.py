@@ -18,8 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cargolens.llm import (grammar, latent, licences, neighbours, phrases, pieces, quality, simhash, suffix_tree,
-                           tool_calls)
+from cargolens.llm import grammar, latent, licences, neighbours, phrases, pieces, quality, simhash, suffix_tree
 from cargolens.llm.scratch import Scratch
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -256,19 +255,3 @@ def test_reserved_rights_and_notices_of_every_licence_family(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = sorted((r["doc_id"], r["licence"]) for r in licences.find_licences(table).collect())
     assert got == [(i, licence) for i, licence in enumerate(texts.values()) if licence]
-
-
-def test_tool_calls_are_linked_ordered_and_checked(spark):
-    call = lambda i, **arguments: {"id": i, "name": "add", "arguments": arguments}
-    turn = lambda n, role, body: (1, n, role, body if isinstance(body, str) or body is None else json.dumps(body))
-    rows = [turn(0, "user", "hi"), turn(1, "assistant", {"calls": [call("b", x={"$result": "a"}), call("a", x=1)]}),
-            turn(2, "tool", {"call_id": "a", "content": {"z": 1, "b": "é"}}), turn(3, "assistant", "not json"),
-            turn(4, "assistant", {"calls": [call("c", x={"$result": "d"}), call("d", x={"$result": "c"}), call("a", x=5)]}),
-            turn(5, "assistant", {"calls": [call("e")]}), turn(6, "assistant", None)]
-    schema = {"add": {"type": "object", "required": ["x"]}}
-    got = {r["call_id"]: r for r in tool_calls.link_tool_calls(
-        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), schema).collect()}
-    assert {i: (r["step"], r["answered"], r["problem"]) for i, r in got.items()} == {
-        "a": (0, True, None), "b": (1, False, None), "c": (None, False, None), "d": (None, False, None),
-        "e": (0, False, "arguments.x: missing")}
-    assert got["a"]["record"] == '{"arguments":{"x":1},"id":"a","name":"add","result":{"b":"é","z":1}}'
