@@ -47,16 +47,21 @@ class Blocks:
 
 
 def store_blocks(docs: DataFrame, scratch: Scratch, block_bytes: int = 8 << 20) -> Blocks:
-    """Store documents in order of doc_id, in blocks of about ``block_bytes`` of text."""
+    """Store documents in order of doc_id, in blocks of about ``block_bytes`` of text.
+
+    A table may have no more buckets than ``spark.sql.sources.bucketing.maxBuckets``; beyond that, several
+    blocks share a bucket.
+    """
     names = docs.columns
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
     key, text = f"c{names.index('doc_id')}", f"c{names.index('text')}"
     size = plain.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = max(1, round(size / block_bytes))
     table = f"blocks_{uuid.uuid4().hex}"
+    buckets = min(count, int(docs.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     (plain.repartitionByRange(count, key).sortWithinPartitions(key, text)
      .withColumn("block", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id())
-     .write.bucketBy(count, "block").option("compression", "zstd")
+     .write.bucketBy(buckets, "block").option("compression", "zstd")
      .option("path", f"{scratch.folder}/steps/{table}").saveAsTable(table))
     return Blocks(docs.sparkSession.table(table), count, names, table)
 

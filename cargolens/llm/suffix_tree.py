@@ -20,7 +20,7 @@ from cargolens.llm.words import hash_words, mix, split_words, text_slices
 SYMBOLS = 128
 END = SYMBOLS - 1
 _SYMBOL_OF = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(END)).astype(np.uint8)
-_COUNTED = np.dtype([("token", "<u8"), ("count", "<u4")])
+_COUNTED = np.dtype([("token", "<u8"), ("count", "<i8")])
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +131,7 @@ def score_texts(docs: DataFrame, train: Column, scratch: Scratch) -> DataFrame:
         rows = np.concatenate(sent)
         distinct, which = np.unique(rows["token"], return_inverse=True)
         total = np.bincount(which, rows["count"])
-        rows["count"] = np.minimum(total[which], 0xFFFFFFFF)
+        rows["count"] = total[which]
         known = np.bincount((distinct[total > 0] & np.uint64(SYMBOLS - 1)).astype(np.int64), minlength=SYMBOLS)
         replies = [r[r["count"] > 0].tobytes() for r in np.split(rows, np.cumsum([len(s) for s in sent])[:-1])]
         return pa.table({"block": table["block"], "keys": pa.array(replies, pa.binary()),

@@ -13,12 +13,14 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cargolens.llm import grammar, latent, licences, neighbours, phrases, pieces, quality, simhash, suffix_tree
+from cargolens.llm.blocks import store_blocks
 from cargolens.llm.scratch import Scratch
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -255,3 +257,26 @@ def test_reserved_rights_and_notices_of_every_licence_family(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = sorted((r["doc_id"], r["licence"]) for r in licences.find_licences(table).collect())
     assert got == [(i, licence) for i, licence in enumerate(texts.values()) if licence]
+
+
+def test_blocks_share_buckets_beyond_the_limit(spark, docs):
+    """Small blocks and a low limit stand for a table of many terabytes."""
+    texts = {i: t or "" for i, t in enumerate(_texts())}
+    spark.conf.set("spark.sql.sources.bucketing.maxBuckets", 3)
+    try:
+        blocks = store_blocks(docs, Scratch(spark, "blocks"), block_bytes=300)
+        assert blocks.count > 3
+        lengths = lambda table: pa.table({"doc_id": table["c0"], "n": pa.compute.binary_length(table["c1"]).fill_null(0).cast(pa.int64()),
+                                          "block": table["block"]})
+        got = blocks.each(lengths, "doc_id long, n long, block int").collect()
+        assert {r.doc_id: r.n for r in got} == {i: len(t.encode()) for i, t in texts.items()}
+        assert len({r.block for r in got}) > 3
+        blocks.drop()
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.maxBuckets")
+
+
+def test_token_counts_pass_32_bits():
+    rows = np.zeros(1, suffix_tree._COUNTED)
+    rows["count"] = 2 ** 40
+    assert rows["count"][0] == 2 ** 40
