@@ -1,172 +1,190 @@
-"""Language-model scores from a probabilistic suffix tree.
+"""Language-model scores from a probabilistic suffix tree over words.
 
-A token is predicted in two steps: its ending (a symbol) from the symbols before it, and the token
-among all training tokens of that symbol.  The tree keeps a context of one or two symbols only if
-its next-symbol distribution diverges from the shorter context's; each distribution is smoothed
-towards the shorter one.  The longest kept context scores a token.  Token counts cover the whole
-training corpus and reach the documents block by block, so no task holds the vocabulary.
+The tree's states are contexts: the last one, two, ... tokens before a word.  A context is kept if its suffix
+is and if it predicts what follows better than its suffix does.  This divergence is measured on the training
+text itself, each occurrence predicted from the others, so a context seen twice with different words is
+worth nothing.  Each distribution is smoothed towards that of the shorter context.  The longest kept context
+scores a word.
+
+No task holds the tree.  Documents lie in blocks; a block asks for the corpus-wide sums that its own words and
+contexts need, and gets them back in the order of its question.  One round of questions lengthens the contexts
+by a token.  Tokens and contexts are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cargolens.llm.blocks import store_blocks
 from cargolens.llm.scratch import Scratch
-from cargolens.llm.words import hash_words, mix, split_words, text_slices
+from cargolens.llm.words import hash_words, mix, split_words
 
-SYMBOLS = 128
-END = SYMBOLS - 1
-_SYMBOL_OF = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(END)).astype(np.uint8)
-_COUNTED = np.dtype([("token", "<u8"), ("count", "<i8")])
+END = np.uint64(0xE7D)  # what ends a text; the first word of a text follows it, too
+LONGEST = 2      # tokens in a context
+STRENGTH = 3.0   # occurrences that the shorter context is worth
+LEAST_GAIN = 3.0  # nats by which a context must predict its occurrences better than its suffix
+_FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
+_ANSWER = "block int, round int, bucket int, sums binary, distinct long, total double"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token of every word and one end token per text, and where each text's tokens begin.
-
-    A token is 57 bits of the word's hash and, in the low bits, its symbol: the word's last two bytes.
-    """
+    """Hash of every word and one end per text, and where each text's tokens begin."""
     words = split_words(texts, lower=True)
-    last = words.data[words.end - 1].astype(np.int64)
-    before = np.where(words.end - words.start > 1, words.data[np.maximum(words.end - 2, 0)], 0)
-    token = (hash_words(words) & ~np.uint64(SYMBOLS - 1)) | _SYMBOL_OF[last * 256 + before]
     first = words.first + np.arange(len(words.first))
     out = np.full(first[-1], END, np.uint64)
     inner = np.ones(len(out), bool)
     inner[first[1:] - 1] = False
-    out[inner] = token
+    out[inner] = hash_words(words)
     return out, first
 
 
-def _contexts(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each token and the one before that; a text begins after an end."""
-    one = np.concatenate([[END], symbols[:-1]])[:len(symbols)]
-    two = np.concatenate([[END], one[:-1]])[:len(symbols)]
-    two[first[:-1]] = END
-    return one, two
-
-
-def count_contexts(docs: DataFrame) -> np.ndarray:
-    """Training counts of symbol triples [second last, last, next]; the table has a fixed size."""
-    cells = SYMBOLS ** 3
-
-    def run(batches):
-        total = np.zeros(cells, np.int64)
-        for batch in batches:
-            for part in text_slices(batch.filter(batch.column(1)), "text"):
-                token, first = tokens_of(part.column(0))
-                symbol = (token & np.uint64(SYMBOLS - 1)).astype(np.int64)
-                one, two = _contexts(symbol, first)
-                total += np.bincount((two * SYMBOLS + one) * SYMBOLS + symbol, minlength=cells)
-        rows = total.reshape(SYMBOLS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SYMBOLS)), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                         ["context", "counts"])
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(r.as_py(), np.int64) for r in rows["counts"])
-        return pa.table({"context": rows["context"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "context long, counts binary"
-    counted = docs.select("text", "train").mapInArrow(run, schema)
-    tasks = docs.rdd.getNumPartitions()
-    while tasks > 64:  # add in stages, so that no group gets more than about 64 tables
-        tasks //= 64
-        counted = (counted.withColumn("part", F.spark_partition_id() % tasks).groupBy("context", "part")
-                   .applyInArrow(lambda rows: add(rows.select(["context", "counts"])), schema))
-    rows = counted.groupBy("context").applyInArrow(add, schema).toArrow().sort_by("context")
-    return np.stack([np.frombuffer(r.as_py(), np.int64) for r in rows["counts"]]).reshape(SYMBOLS, SYMBOLS, SYMBOLS) \
-        if rows.num_rows else np.zeros((SYMBOLS,) * 3, np.int64)
-
-
-def grow_tree(counts: np.ndarray, strength: float = 20.0, least_gain: float = 12.0) -> np.ndarray:
-    """log10 probability of the next symbol after [second last, last], from the longest kept context.
-
-    ``strength`` is how many observations the shorter context is worth.  A context is kept if its
-    distribution diverges from the shorter one's by ``least_gain`` nats over all its occurrences.
+class _Open(Exception):
+    """Sums over the whole corpus that a block needs before it can go on: keys, and its own share of each."""
+
+
+class _Sums:
+    """Corpus-wide sums by key.  Rounds that are answered are read; the first that isn't is raised.
+
+    A block may have nothing to ask in a round; then there is no answer for it.
     """
-    def child(seen: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        total = seen.sum(-1, keepdims=True)
-        own = (seen + strength * parent) / (total + strength)
-        gain = total[..., 0] * (own * np.log(own / parent)).sum(-1)
-        return np.where((gain >= least_gain)[..., None], own, parent)
 
-    root = (counts.sum((0, 1)) + 1.0) / (counts.sum() + SYMBOLS)
-    short = child(counts.sum(0), np.broadcast_to(root, (SYMBOLS, SYMBOLS)))
-    tree = np.empty((SYMBOLS,) * 3, np.float32)
-    for oldest in range(SYMBOLS):
-        tree[oldest] = np.log10(child(counts[oldest], short))
-    return tree
+    def __init__(self, answers: dict[int, np.ndarray], rounds: int, buckets: int):
+        self.answers, self.rounds, self.buckets, self.round = answers, rounds, buckets, 0
+
+    def ask(self, *questions: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        """For each (keys, values): the sum of all values in the corpus under each key."""
+        keys = np.concatenate([k for k, _ in questions])
+        which, distinct = pd.factorize(keys)
+        bucket = (distinct >> np.uint64(32)) % np.uint64(self.buckets)
+        order = np.argsort(bucket, kind="stable")
+        if self.round == self.rounds:
+            own = np.bincount(which, np.concatenate([v for _, v in questions]), len(distinct))
+            raise _Open(bucket[order].astype(np.int64), distinct[order], own[order])
+        sums = np.empty(len(distinct))
+        sums[order] = self.answers.get(self.round, ())
+        self.round += 1
+        return np.split(sums[which], np.cumsum([len(k) for k, _ in questions])[:-1])
+
 
+def score_tokens(token: np.ndarray, first: np.ndarray, train: np.ndarray, sums: _Sums, total: float, distinct: float,
+                 longest: int = LONGEST) -> tuple[np.ndarray, np.ndarray]:
+    """Training count and natural log probability of every token; ``train`` marks training tokens.
 
-def score_texts(docs: DataFrame, train: Column, scratch: Scratch) -> DataFrame:
+    ``total`` and ``distinct`` count training tokens; they are needed from the second round on.
+    """
+    weight = train.astype(float)
+    count, = sums.ask((mix(token), weight))
+    p = (count + 1) / (total + distinct + 1)
+    place = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
+    begins = place == 0
+    context = np.ones(len(token), np.uint64)
+    reached = np.arange(len(token))  # where the context one token shorter is kept, or may yet be
+    seen = count                     # how often the training text has that context and then the token
+    tried = None                     # contexts of the last length, until their gain is known
+    for length in range(1, longest + 2):
+        questions = []
+        if length <= longest:
+            before = np.full(len(token), END, np.uint64)  # a text's start counts as a token; nothing lies before it
+            before[length:] = token[:-length]
+            before[place < length] = END
+            grown = mix(context * _FACTOR + before + np.uint64(length))
+            times = np.append(0.0, seen[:-1])  # how often the training text has the longer context
+            times[begins] = count[first[1:] - 1] if length == 1 else 0
+            at = reached[times[reached] >= 2]
+            questions.append((mix(grown[at] ^ (token[at] * _FACTOR)), weight[at]))
+        if tried is not None:
+            questions.append((context[tried[0]], tried[2]))
+        answers = sums.ask(*questions)
+        if tried is not None:
+            keep = answers[-1] >= LEAST_GAIN
+            kept = tried[0][keep]
+            p[kept] = tried[1][keep]
+        if length > longest:
+            break
+        seen = np.zeros(len(token))
+        seen[at] = answers[0]
+        if tried is not None:
+            at = np.intersect1d(at, kept, assume_unique=True)
+        pair, n, shorter = seen[at], times[at], p[at]
+        longer = (pair + STRENGTH * shorter) / (n + STRENGTH)
+        others = (np.maximum(pair - 1, 0) + STRENGTH * shorter) / (np.maximum(n - 1, 0) + STRENGTH)
+        tried = (at, longer, weight[at] * np.log(others / shorter))
+        context, reached = grown, at
+    return count, np.log(p)
+
+
+def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int = LONGEST) -> DataFrame:
     """Scores of all documents by a model of those where ``train`` holds.
 
     Returns doc_id, train, n_tokens, n_known, train_tokens, base_score (single tokens with one added
     to each count) and score (the tree), both log10 probabilities.  Null texts count as empty: one
-    end token.  Without training documents every token is unknown.
+    end token.  Without training documents every token is unknown.  Repeated rows and null ids are documents
+    like any other.
     """
     blocks = store_blocks(docs.select("doc_id", F.col("text").cast("string").alias("text"), train.alias("train")), scratch)
-    counts = count_contexts(blocks.docs.select(F.col("c1").alias("text"), F.col("c2").alias("train")))
-    tree = scratch.spark.sparkContext.broadcast(grow_tree(counts))
     buckets = blocks.count
 
-    def count(table: pa.Table) -> pa.Table:
+    def replay(table: pa.Table, told: pa.Table | None, rounds: int, totals: tuple[float, float]):
         token, first = tokens_of(table["c1"])
+        answers = {}
+        if told is not None and told.num_rows:
+            told = told.sort_by([("round", "ascending"), ("bucket", "ascending")])
+            packed, of = told["sums"].to_pylist(), np.asarray(told["round"])
+            answers = {r: np.frombuffer(b"".join(packed[i] for i in np.flatnonzero(of == r)), np.float32 if r else np.float64)
+                       .astype(float) for r in np.unique(of).tolist()}
         known = np.repeat(np.asarray(table["c2"]), np.diff(first))
-        distinct, which = np.unique(token, return_inverse=True)
-        rows = np.empty(len(distinct), _COUNTED)
-        rows["token"], rows["count"] = distinct, np.bincount(which, known, len(distinct))
-        bucket = (mix(distinct) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        at = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        to = np.append(at[1:], len(order))
-        return pa.table({"block": pa.array(np.full(len(at), table["block"][0].as_py()), pa.int32()),
-                         "bucket": pa.array(bucket[order][at], pa.int32()),
-                         "keys": pa.array([rows[order[i:j]].tobytes() for i, j in zip(at, to)], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(k.as_py(), _COUNTED) for k in table["keys"]]
-        rows = np.concatenate(sent)
-        distinct, which = np.unique(rows["token"], return_inverse=True)
-        total = np.bincount(which, rows["count"])
-        rows["count"] = total[which]
-        known = np.bincount((distinct[total > 0] & np.uint64(SYMBOLS - 1)).astype(np.int64), minlength=SYMBOLS)
-        replies = [r[r["count"] > 0].tobytes() for r in np.split(rows, np.cumsum([len(s) for s in sent])[:-1])]
-        return pa.table({"block": table["block"], "keys": pa.array(replies, pa.binary()),
-                         "distinct": pa.array([known.tolist()] + [None] * (len(sent) - 1), pa.list_(pa.int64()))})
-
-    counted = scratch.save(blocks.each(count, "block int, bucket int, keys binary").groupBy("bucket")
-                           .applyInArrow(add, "block int, keys binary, distinct array<long>"))
-    distinct = np.zeros(SYMBOLS, np.int64)
-    for symbol, n in (counted.select(F.posexplode("distinct").alias("symbol", "n"))
-                      .groupBy("symbol").agg(F.sum("n")).collect()):
-        distinct[symbol] = n
-    of_symbol, total = counts.sum((0, 1)), int(counts.sum())
-    log_class = np.log10(of_symbol + distinct + 1.0)
-    log_all = np.log10(total + int(distinct.sum()) + 1.0)
-
-    def score(table: pa.Table, said: pa.Table) -> pa.Table:
-        token, first = tokens_of(table["c1"])
-        known = np.sort(np.frombuffer(b"".join(said["keys"].to_pylist()), _COUNTED), order="token")
-        seen = np.zeros(len(token))
-        if len(known):
-            slot = np.minimum(np.searchsorted(known["token"], token), len(known) - 1)
-            seen = np.where(known["token"][slot] == token, known["count"][slot], 0).astype(np.float64)
-        symbol = (token & np.uint64(SYMBOLS - 1)).astype(np.int64)
-        one, two = _contexts(symbol, first)
-        count = np.log10(seen + 1)
+        return token, first, score_tokens(token, first, known, _Sums(answers, rounds, buckets), *totals, longest)
+
+    def question(number: int, totals: tuple[float, float]):
+        def run(table: pa.Table, told: pa.Table | None = None) -> pa.Table:
+            try:
+                replay(table, told, number, totals)
+            except _Open as found:
+                bucket, keys, own = found.args
+            at = np.flatnonzero(np.diff(bucket, prepend=-1))
+            cut = lambda values: pa.array([v.tobytes() for v in np.split(values, at[1:])] if len(at) else [], pa.binary())
+            return pa.table({"block": pa.array(np.full(len(at), table["block"][0].as_py()), pa.int32()),
+                             "bucket": pa.array(bucket[at], pa.int32()), "keys": cut(keys), "own": cut(own)})
+        return run
+
+    def add(number: int):
+        def run(table: pa.Table) -> pa.Table:
+            keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
+            which, distinct = pd.factorize(np.concatenate(keys))
+            sums = np.bincount(which, np.concatenate([np.frombuffer(v.as_py()) for v in table["own"]]), len(distinct))
+            back = np.split(sums[which].astype(np.float32 if number else np.float64), np.cumsum([len(k) for k in keys])[:-1])
+            none = [0] * (len(keys) - 1)
+            return pa.table({"block": table["block"], "round": pa.array(np.full(len(keys), number), pa.int32()),
+                             "bucket": table["bucket"], "sums": pa.array([b.tobytes() for b in back], pa.binary()),
+                             "distinct": pa.array([int((sums > 0).sum()), *none], pa.int64()),
+                             "total": pa.array([float(sums.sum()), *none], pa.float64())})
+        return run
+
+    told, totals = None, (0.0, 0.0)
+    for number in range(longest + 2):
+        schema = "block int, bucket int, keys binary, own binary"
+        ask = question(number, totals)
+        asked = blocks.each(ask, schema) if told is None else blocks.meet(told, ask, schema)
+        answered = scratch.save(asked.groupBy("bucket").applyInArrow(add(number), _ANSWER))
+        if number == 0:
+            row = answered.agg(F.sum("total"), F.sum("distinct")).first()
+            totals = (row[0] or 0.0, float(row[1] or 0))
+        told = answered.drop("distinct", "total") if told is None else told.union(answered.drop("distinct", "total"))
+
+    def score(table: pa.Table, told: pa.Table) -> pa.Table:
+        token, first, (count, logs) = replay(table, told, longest + 2, totals)
         of_text = lambda values: np.add.reduceat(values, first[:-1])
+        base = np.log10(count + 1) - np.log10(totals[0] + totals[1] + 1)
         return pa.table({
             "doc_id": table["c0"].cast(pa.int64()), "train": table["c2"], "n_tokens": np.diff(first),
-            "n_known": of_text((seen > 0).astype(np.int64)), "train_tokens": np.full(len(first) - 1, total),
-            "base_score": of_text(count - log_all),
-            "score": of_text(tree.value[two, one, symbol] + count - log_class[symbol])})
+            "n_known": of_text((count > 0).astype(np.int64)), "train_tokens": np.full(len(first) - 1, int(totals[0])),
+            "base_score": of_text(base), "score": of_text(logs) / np.log(10)})
 
-    out = scratch.finish(blocks.meet(counted.select("block", "keys"), score,
-                                     "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, "
-                                     "base_score double, score double"))
+    out = scratch.finish(blocks.meet(told, score, "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, "
+                                                  "base_score double, score double"))
     blocks.drop()
     return out
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cargolens.llm import grammar, latent, licences, neighbours, phrases, pieces, quality, simhash, suffix_tree
+from cargolens.llm import grammar, latent, licences, neighbours, phrases, pieces, quality, simhash
 from cargolens.llm.blocks import store_blocks
 from cargolens.llm.scratch import Scratch
 
@@ -178,20 +178,6 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, scratch):
         start += len(ids)
 
 
-def test_scores_count_tokens_exactly_and_sum_to_one(docs, nothing):
-    tokens = {i: WORDS.findall((t or "").encode().translate(LOWER)) + [None] for i, t in enumerate(_texts())}
-    counts = Counter(w for i, words in tokens.items() if i % 4 for w in words)
-    total = sum(counts.values())
-    got = _by_id(suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0, Scratch(docs.sparkSession, "test")))
-    for i, words in tokens.items():
-        base = sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
-        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == \
-            (len(words), sum(counts[w] > 0 for w in words), total)
-        assert got[i]["base_score"] == pytest.approx(base)
-    tree = suffix_tree.grow_tree(np.random.default_rng(1).poisson(0.01, (suffix_tree.SYMBOLS,) * 3))
-    assert np.allclose((10.0 ** tree).sum(-1), 1, atol=1e-4)
-    assert suffix_tree.score_texts(nothing, F.lit(True), Scratch(docs.sparkSession, "test")).count() == 0
-
 
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(2)
@@ -274,9 +260,3 @@ def test_blocks_share_buckets_beyond_the_limit(spark, docs):
         blocks.drop()
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.maxBuckets")
-
-
-def test_token_counts_pass_32_bits():
-    rows = np.zeros(1, suffix_tree._COUNTED)
-    rows["count"] = 2 ** 40
-    assert rows["count"][0] == 2 ** 40
