@@ -24,7 +24,7 @@ from cargolens.llm.words import hash_words, mix, split_words
 
 END = np.uint64(0xE7D)  # what ends a text; the first word of a text follows it, too
 LONGEST = 2      # tokens in a context
-STRENGTH = 3.0   # occurrences that the shorter context is worth
+STRENGTH = 200.0  # occurrences that the shorter context is worth
 LEAST_GAIN = 3.0  # nats by which a context must predict its occurrences better than its suffix
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
 _ANSWER = "block int, round int, bucket int, sums binary, distinct long, total double"
@@ -70,7 +70,7 @@ class _Sums:
 
 
 def score_tokens(token: np.ndarray, first: np.ndarray, train: np.ndarray, sums: _Sums, total: float, distinct: float,
-                 longest: int = LONGEST) -> tuple[np.ndarray, np.ndarray]:
+                 longest: int = LONGEST, strength: float = STRENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Training count and natural log probability of every token; ``train`` marks training tokens.
 
     ``total`` and ``distinct`` count training tokens; they are needed from the second round on.
@@ -109,14 +109,15 @@ def score_tokens(token: np.ndarray, first: np.ndarray, train: np.ndarray, sums:
         if tried is not None:
             at = np.intersect1d(at, kept, assume_unique=True)
         pair, n, shorter = seen[at], times[at], p[at]
-        longer = (pair + STRENGTH * shorter) / (n + STRENGTH)
-        others = (np.maximum(pair - 1, 0) + STRENGTH * shorter) / (np.maximum(n - 1, 0) + STRENGTH)
+        longer = (pair + strength * shorter) / (n + strength)
+        others = (np.maximum(pair - 1, 0) + strength * shorter) / (np.maximum(n - 1, 0) + strength)
         tried = (at, longer, weight[at] * np.log(others / shorter))
         context, reached = grown, at
     return count, np.log(p)
 
 
-def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int = LONGEST) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int = LONGEST,
+                strength: float = STRENGTH) -> DataFrame:
     """Scores of all documents by a model of those where ``train`` holds.
 
     Returns doc_id, train, n_tokens, n_known, train_tokens, base_score (single tokens with one added
@@ -136,7 +137,7 @@ def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int =
             answers = {r: np.frombuffer(b"".join(packed[i] for i in np.flatnonzero(of == r)), np.float32 if r else np.float64)
                        .astype(float) for r in np.unique(of).tolist()}
         known = np.repeat(np.asarray(table["c2"]), np.diff(first))
-        return token, first, score_tokens(token, first, known, _Sums(answers, rounds, buckets), *totals, longest)
+        return token, first, score_tokens(token, first, known, _Sums(answers, rounds, buckets), *totals, longest, strength)
 
     def question(number: int, totals: tuple[float, float]):
         def run(table: pa.Table, told: pa.Table | None = None) -> pa.Table:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from cargolens.llm import suffix_tree
 from cargolens.llm.scratch import Scratch
-from cargolens.llm.suffix_tree import LEAST_GAIN, STRENGTH
+from cargolens.llm.suffix_tree import LEAST_GAIN
+
+STRENGTH = 3.0  # little, for little text
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -72,7 +74,7 @@ def test_scores_equal_a_tree_in_dictionaries(spark, longest):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, round int").repartition(3)
     token, counts, total, scores, kept = _by_hand(texts, [i % 4 != 0 for i in range(len(texts))], longest)
     assert 0 < sum(kept.values()) < len(kept) and any(len(c) == longest for c, ok in kept.items() if ok)
-    got = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0, Scratch(spark, "test"), longest).collect()}
+    got = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0, Scratch(spark, "test"), longest, STRENGTH).collect()}
     for i, words in enumerate(token):
         base = sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
