@@ -59,7 +59,7 @@ class _Sums:
         keys = np.concatenate([k for k, _ in questions])
         which, distinct = pd.factorize(keys)
         bucket = (distinct >> np.uint64(32)) % np.uint64(self.buckets)
-        order = np.argsort(bucket, kind="stable")
+        order = np.argsort(bucket.astype(np.uint16) if self.buckets <= 1 << 16 else bucket, kind="stable")  # short ones sort faster
         if self.round == self.rounds:
             own = np.bincount(which, np.concatenate([v for _, v in questions]), len(distinct))
             raise _Open(bucket[order].astype(np.int64), distinct[order], own[order])
