@@ -7,8 +7,9 @@ worth nothing.  Each distribution is smoothed towards that of the shorter contex
 scores a word.
 
 No task holds the tree.  Documents lie in blocks; a block asks for the corpus-wide sums that its own words and
-contexts need, and gets them back in the order of its question.  One round of questions lengthens the contexts
-by a token.  Tokens and contexts are told apart by 64-bit hashes.
+contexts need, and gets them back in the order of its question.  The first round of questions counts tokens and
+pairs; each further one lengthens the contexts by a token.  Tokens and contexts are told apart by 64-bit hashes,
+whose last bit marks the single tokens of the first round.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ END = np.uint64(0xE7D)  # what ends a text; the first word of a text follows it,
 LONGEST = 2      # tokens in a context
 STRENGTH = 200.0  # occurrences that the shorter context is worth
 LEAST_GAIN = 3.0  # nats by which a context must predict its occurrences better than its suffix
+SINGLE = np.uint64(1)  # last bit of the hash of a token by itself
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
 _ANSWER = "block int, round int, bucket int, sums binary, distinct long, total double"
 
@@ -76,28 +78,34 @@ def score_tokens(token: np.ndarray, first: np.ndarray, train: np.ndarray, sums:
     ``total`` and ``distinct`` count training tokens; they are needed from the second round on.
     """
     weight = train.astype(float)
-    count, = sums.ask((mix(token), weight))
-    p = (count + 1) / (total + distinct + 1)
     place = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
     begins = place == 0
-    context = np.ones(len(token), np.uint64)
+
+    def grow(context: np.ndarray, length: int) -> np.ndarray:
+        """The context with one more token in front; a text's start counts as a token, nothing lies before it."""
+        before = np.full(len(token), END, np.uint64)
+        before[length:] = token[:-length]
+        before[place < length] = END
+        return mix(context * _FACTOR + before + np.uint64(length))
+
+    grown = grow(np.ones(len(token), np.uint64), 1)
+    count, pairs = sums.ask((mix(token) | SINGLE, weight), (mix(grown ^ (token * _FACTOR)) & ~SINGLE, weight))
+    p = (count + 1) / (total + distinct + 1)
     reached = np.arange(len(token))  # where the context one token shorter is kept, or may yet be
     seen = count                     # how often the training text has that context and then the token
     tried = None                     # contexts of the last length, until their gain is known
     for length in range(1, longest + 2):
         questions = []
         if length <= longest:
-            before = np.full(len(token), END, np.uint64)  # a text's start counts as a token; nothing lies before it
-            before[length:] = token[:-length]
-            before[place < length] = END
-            grown = mix(context * _FACTOR + before + np.uint64(length))
             times = np.append(0.0, seen[:-1])  # how often the training text has the longer context
             times[begins] = count[first[1:] - 1] if length == 1 else 0
             at = reached[times[reached] >= 2]
-            questions.append((mix(grown[at] ^ (token[at] * _FACTOR)), weight[at]))
+            if length > 1:
+                grown = grow(context, length)
+                questions.append((mix(grown[at] ^ (token[at] * _FACTOR)), weight[at]))
         if tried is not None:
             questions.append((context[tried[0]], tried[2]))
-        answers = sums.ask(*questions)
+        answers = sums.ask(*questions) if questions else [pairs[at]]
         if tried is not None:
             keep = answers[-1] >= LEAST_GAIN
             kept = tried[0][keep]
@@ -158,14 +166,15 @@ def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int =
             sums = np.bincount(which, np.concatenate([np.frombuffer(v.as_py()) for v in table["own"]]), len(distinct))
             back = np.split(sums[which].astype(np.float32 if number else np.float64), np.cumsum([len(k) for k in keys])[:-1])
             none = [0] * (len(keys) - 1)
+            single = (distinct & SINGLE).astype(bool)  # what the totals count; only the first round's are read
             return pa.table({"block": table["block"], "round": pa.array(np.full(len(keys), number), pa.int32()),
                              "bucket": table["bucket"], "sums": pa.array([b.tobytes() for b in back], pa.binary()),
-                             "distinct": pa.array([int((sums > 0).sum()), *none], pa.int64()),
-                             "total": pa.array([float(sums.sum()), *none], pa.float64())})
+                             "distinct": pa.array([int((sums[single] > 0).sum()), *none], pa.int64()),
+                             "total": pa.array([float(sums[single].sum()), *none], pa.float64())})
         return run
 
     told, totals = None, (0.0, 0.0)
-    for number in range(longest + 2):
+    for number in range(longest + 1):
         schema = "block int, bucket int, keys binary, own binary"
         ask = question(number, totals)
         asked = blocks.each(ask, schema) if told is None else blocks.meet(told, ask, schema)
@@ -176,7 +185,7 @@ def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int =
         told = answered.drop("distinct", "total") if told is None else told.union(answered.drop("distinct", "total"))
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
-        token, first, (count, logs) = replay(table, told, longest + 2, totals)
+        token, first, (count, logs) = replay(table, told, longest + 1, totals)
         of_text = lambda values: np.add.reduceat(values, first[:-1])
         base = np.log10(count + 1) - np.log10(totals[0] + totals[1] + 1)
         return pa.table({

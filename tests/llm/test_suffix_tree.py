@@ -97,6 +97,7 @@ def test_counts_beyond_32_bits():
     with pytest.raises(suffix_tree._Open) as question:
         suffix_tree.score_tokens(token, first, np.ones(3, bool), suffix_tree._Sums({}, 0, 1), 0, 0)
     keys = question.value.args[1]
+    assert (keys & suffix_tree.SINGLE).sum() == 3 and len(keys) == 6  # three tokens, and each with the one before it
     answer = np.full(len(keys), 2.0 ** 40 + 1)
-    count, = suffix_tree._Sums({0: answer}, 1, 1).ask((suffix_tree.mix(token), np.ones(3)))
-    assert count.tolist() == [2 ** 40 + 1] * 3
+    count, = suffix_tree._Sums({0: answer}, 1, 1).ask((keys, np.ones(len(keys))))
+    assert count.tolist() == [2 ** 40 + 1] * 6
