@@ -4,6 +4,10 @@ The encoding of a text is the sequence of pieces with the highest total score.
 chunks that no piece crosses, and each distinct chunk of a batch is solved once.  Chunks of equal
 length advance together through the Viterbi recursion: for every end position and piece length, the
 substrings' hashes are looked up among the sorted hashes of the pieces of that length.
+
+Text without spaces, such as Chinese, gives chunks of any length.  Long ones are cut again wherever no
+piece of the vocabulary covers the place; what stays long even then, such as one letter repeated, is
+solved along the pieces found in it.  Both take time in proportion to the length.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from cargolens.llm.words import hash_spans, text_slices
 
 SPACE = "▁".encode()
 _FACTOR = 0x9E3779B97F4A7C15 | 1
+LONG = 32  # bytes; longer chunks are cut again
+BLOCK = 1 << 20  # places of long chunks that are searched at a time
 
 
 @dataclass
@@ -40,9 +46,13 @@ class Pieces:
         opens[1:] &= ~space[:-1]
         opens[first[:-1][np.diff(first) > 0]] = True
         start = np.flatnonzero(opens)
-        end = np.append(start[1:], len(data))
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(len(first), np.int64)
+        length = np.diff(start, append=len(data))
+        within = np.flatnonzero(np.repeat(length > LONG, length)) + start[0]
+        opens[within[self._uncovered(data[within])]] = True
+        start = np.flatnonzero(opens)
+        end = np.append(start[1:], len(data))
         _, one, which = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
         ids, sizes = self._solve(data, start[one], end[one])
         offset = np.cumsum(sizes) - sizes
@@ -54,7 +64,14 @@ class Pieces:
         """Best pieces of each chunk: all ids in a row, and how many each chunk has."""
         length = end - start
         owners, places, found = [], [], []
-        for size in np.unique(length):
+        long = np.flatnonzero(length > LONG)
+        if len(long):
+            offset = np.concatenate([[0], np.cumsum(length[long])])
+            place, ids = self._along_pieces(np.concatenate([data[start[r]:end[r]] for r in long]), offset)
+            owners.append(long[np.searchsorted(offset, place, "left") - 1])
+            places.append(place)
+            found.append(ids)
+        for size in np.unique(length[length <= LONG]):
             rows = np.flatnonzero(length == size)
             owner, place, ids = self._equal_length(data[start[rows][:, None] + np.arange(size)])
             owners.append(rows[owner])
@@ -64,6 +81,61 @@ class Pieces:
         order = np.lexsort((place, owner))
         return ids[order].astype(np.int32), np.bincount(owner, minlength=len(start))
 
+    def _matches(self, data: np.ndarray):
+        """Every place where a piece or a single character (id -1) fits, in blocks: begin, end, id and score, by
+        end and then by width."""
+        widest = max(self.by_length)
+        for low in range(0, len(data), BLOCK):
+            high, base = min(low + BLOCK, len(data)), max(low - widest, 0)
+            part = data[base:high]
+            powers = np.cumprod(np.full(len(part), _FACTOR, np.uint64))
+            inverse = np.cumprod(np.full(len(part), _inverse_power(1), np.uint64)) * np.uint64(_FACTOR)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers)])
+            begins, ends, ids, scores = [], [], [], []
+            for width, (hashes, piece_ids, piece_scores) in self.by_length.items():
+                end = np.arange(max(low - base + 1, width), len(part) + 1)
+                wanted = (sums[end] - sums[end - width]) * inverse[end - width]
+                slot = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+                hit = hashes[slot] == wanted
+                begins.append(end[hit] - width), ends.append(end[hit])
+                ids.append(piece_ids[slot[hit]]), scores.append(piece_scores[slot[hit]])
+            characters = np.flatnonzero((np.append(part, data[high:high + 1] if high < len(data) else 0) & 0xC0) != 0x80)
+            last = characters[1:] > low - base
+            begins.append(characters[:-1][last]), ends.append(characters[1:][last])
+            ids.append(np.full(last.sum(), -1)), scores.append(np.full(last.sum(), self.unknown))
+            end = np.concatenate(ends)
+            order = np.argsort(end, kind="stable")
+            yield np.concatenate(begins)[order] + base, end[order] + base, np.concatenate(ids)[order], np.concatenate(scores)[order]
+
+    def _uncovered(self, data: np.ndarray) -> np.ndarray:
+        """Places that lie inside no piece and no character."""
+        change = np.zeros(len(data) + 2, np.int64)
+        for begin, end, _, _ in self._matches(data):
+            np.add.at(change, begin + 1, 1)
+            np.subtract.at(change, end, 1)
+        return np.flatnonzero(np.cumsum(change[:len(data)]) == 0)
+
+    def _along_pieces(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ends and ids of the best pieces of long chunks in a row; no piece crosses a border."""
+        best = [-np.inf] * (len(data) + 1)
+        best[0] = 0.0
+        back, taken = np.zeros(len(data) + 1, np.int64), np.full(len(data) + 1, -1, np.int32)
+        for begin, end, ids, scores in self._matches(data):
+            inside = np.searchsorted(borders, begin, "right") == np.searchsorted(borders, end, "left")
+            for b, e, i, s in zip(*(a[inside].tolist() for a in (begin, end, ids, scores))):
+                total = best[b] + s
+                if total > best[e]:
+                    best[e], back[e], taken[e] = total, b, i
+        places, found, here = [], [], len(data)
+        while here:
+            b = int(back[here])
+            if taken[here] >= 0:
+                places.append(here), found.append(int(taken[here]))
+            else:
+                places.extend(range(here, b, -1)), found.extend(self.of_byte[data[b:here][::-1]].tolist())
+            here = b
+        return np.array(places, np.int64), np.array(found, np.int64)
+
     def _equal_length(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         m, size = chunks.shape
         powers = np.cumprod(np.full(size, _FACTOR, np.uint64))
