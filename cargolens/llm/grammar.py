@@ -165,11 +165,21 @@ def rule_lengths(rules: np.ndarray, base: int) -> np.ndarray:
     return length[base:]
 
 
-def read_document(shard: dict, index: int) -> np.ndarray:
-    """Ids of one document of a shard's row, without decoding the others."""
-    begin = sum(shard["symbols_of"][:index])
-    symbols = np.frombuffer(shard["symbols"], np.uint16)[begin:begin + shard["symbols_of"][index]]
-    return expand(symbols, np.frombuffer(shard["rules"], np.uint16).astype(np.int64).reshape(-1, 2), shard["base"])
+def read_document(shard: dict, index: int, begin: int = 0, end: int | None = None) -> np.ndarray:
+    """Ids ``begin`` to ``end`` of one document of a shard's row, as a slice takes them.
+
+    The stored rule lengths tell which symbols reach into the range; no others are expanded.
+    """
+    first = sum(shard["symbols_of"][:index])
+    symbols = np.frombuffer(shard["symbols"], np.uint16)[first:first + shard["symbols_of"][index]].astype(np.int64)
+    length = np.append(np.ones(shard["base"], np.int64), np.frombuffer(shard["rule_lengths"], np.uint32))[symbols]
+    to = np.cumsum(length)
+    begin, end, _ = slice(begin, end).indices(int(to[-1]))
+    if begin >= end:
+        return symbols[:0]
+    low, high = np.searchsorted(to, begin, "right"), np.searchsorted(to, end, "left") + 1
+    ids = expand(symbols[low:high], np.frombuffer(shard["rules"], np.uint16).astype(np.int64).reshape(-1, 2), shard["base"])
+    return ids[begin - (to[low] - length[low]):][:end - begin]
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, part_bytes: int = 16 << 20) -> None:
