@@ -183,14 +183,14 @@ def fit_space(docs: DataFrame, bench: Benchmark, dims: int = 160, common: float
     sketch = np.zeros((len(weight), dims))
     if sums.num_rows:
         sketch[np.asarray(sums["term"])] = np.frombuffer(b"".join(sums["image"].to_pylist()), np.float32).reshape(-1, dims)
-    items = np.zeros((len(bench.items), len(weight)))
-    for i, item in enumerate(bench.items):
-        np.add.at(items[i], np.searchsorted(bench.terms, item), 1)
-    own = items.T @ (items @ random)
+    owner = np.repeat(np.arange(len(bench.items)), [len(item) for item in bench.items])
+    slot = np.searchsorted(bench.terms, np.concatenate(bench.items))
+    by_slot = np.argsort(slot, kind="stable")
+    own = _sum_rows(_sum_rows(random, slot, owner, len(bench.items)), owner[by_slot], slot[by_slot], len(weight))
     sketch = sketch / max(np.linalg.norm(sketch), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
     basis = np.linalg.qr(sketch * weight[:, None])[0]
     terms = (basis * weight[:, None]).astype(np.float32)
-    placed = items @ terms
+    placed = _sum_rows(terms, slot, owner, len(bench.items))
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
     return LatentSpace(bench, wanted, terms, placed.astype(np.float32), nearness, coverage)
 

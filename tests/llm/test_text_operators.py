@@ -153,6 +153,25 @@ def test_frequent_benchmark_items_are_found_in_every_copy(spark):
     assert found >= {(i, 1) for i in range(1, 600, 50) if i % 3}
 
 
+def test_long_chunks_have_the_ids_of_the_plain_recursion(monkeypatch):
+    """Without spaces: mixed characters, one letter repeated, unknown characters, runs of blanks."""
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("漢字中国人日本語a-é"), 300)), "a" * 333, "é▁🙂" * 60, "ab" + " " * 200 + "=" * 77, None, "x y", "",
+             "".join(map(chr, rng.integers(0x20, 0x2000, 300)))]
+    monkeypatch.setattr(pieces, "BLOCK", 100)
+    cut, first = model.encode(pa.array(texts))
+    monkeypatch.setattr(pieces, "LONG", 1 << 40)
+    plain, first_plain = model.encode(pa.array(texts))
+    assert cut.tolist() == plain.tolist() and first.tolist() == first_plain.tolist()
+
+
+def test_a_very_long_text_without_spaces_is_restored(spark):
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = spark.createDataFrame([(1, "漢字中国人日本語" * 40_000), (2, "z" * 200_000)], "doc_id long, text string")
+    assert [r["restored"] for r in pieces.encode_documents(texts, model).collect()] == [True, True]
+
+
 def test_pieces_have_the_best_score_and_restore_every_text(docs):
     model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert all(r["restored"] for r in pieces.encode_documents(docs, model).collect())
@@ -175,6 +194,8 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, scratch):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert tuple(got[i])[1:] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         assert grammar.read_document(shard, i).tolist() == ids
+        for begin, end in [(0, 1), (3, 40), (max(len(ids) - 2, 0), None), (5, 5), (len(ids), None)]:
+            assert grammar.read_document(shard, i, begin, end).tolist() == ids[begin:end]
         start += len(ids)
 
 
