@@ -8,7 +8,8 @@ order, yields the same table.  Rerunning a batch is harmless: the table keeps a
 
 On disk the table is a folder of immutable Parquet snapshots and record logs plus small numbered
 pointers.  A merge writes its files first and then a pointer with the next number; readers follow the
-highest.  No pointer is ever deleted or replaced, so a stop at any moment leaves a whole version.
+highest.  No pointer is ever deleted or replaced, so a stop at any moment leaves a whole version.  Of two
+merges that run at once, the first to write the next pointer wins; the other starts again from its version.
 
 Work per merge:
 
@@ -67,8 +68,8 @@ class LatestTable:
     def __init__(self, spark: SparkSession, path: str, key: str, value_cols: list[str]):
         self.spark, self.path, self.key, self.value_cols = spark, path.rstrip("/"), key, value_cols
 
-    def _pointer(self) -> dict | None:
-        text = storage.read_text(self.spark, f"{self.path}/{POINTER}-{self._version():09d}")
+    def _pointer(self, version: int | None = None) -> dict | None:
+        text = storage.read_text(self.spark, f"{self.path}/{POINTER}-{version or self._version():09d}")
         return json.loads(text) if text else None
 
     def _version(self) -> int:
@@ -89,7 +90,15 @@ class LatestTable:
 
     def merge(self, batch: DataFrame) -> int:
         """Merge feed rows (already typed, keyed rows only); returns how many were new."""
-        p = self._pointer()
+        added = None
+        while added is None:
+            added = self._try_merge(batch)
+        return added
+
+    def _try_merge(self, batch: DataFrame) -> int | None:
+        """One merge onto the newest version; None if another merge took the next version meanwhile."""
+        version = self._version()
+        p = self._pointer(version)
         rows = batch.dropDuplicates(["record_id"])
         log = self._records(p)
         if log is not None:
@@ -103,12 +112,12 @@ class LatestTable:
         added = new_rows.count()
         if added == 0 and p is not None:
             return 0
-        delta = reduce_latest(new_rows, self.key, self.value_cols)
-        current = self.read()
-        merged = delta if current is None else combine(
-            current.unionByName(delta), self.key, self.value_cols)
+        merged = reduce_latest(new_rows, self.key, self.value_cols)
+        if p is not None:
+            current = self.spark.read.parquet(f"{self.path}/{p['state']}")
+            merged = combine(current.unionByName(merged), self.key, self.value_cols)
         merged.write.parquet(f"{self.path}/{state_name}")
         records = (p["records"] if p else []) + [rec_name]
-        storage.write_text(self.spark, f"{self.path}/{POINTER}-{self._version() + 1:09d}",
-                           json.dumps({"state": state_name, "records": records}))
-        return added
+        created = storage.create_text(self.spark, f"{self.path}/{POINTER}-{version + 1:09d}",
+                                      json.dumps({"state": state_name, "records": records}))
+        return added if created else None

@@ -2,7 +2,7 @@
 
 Every job stacks labelled shipments (``is_train`` 1) and requests (0), treats NaN as missing, and
 returns id, ``is_train``, cost and readable features.  It also writes these rows and a model table, in
-which each text column is replaced by 0/1 columns, below the job's run folder.  The jobs differ in which
+which each text column is replaced by 0/1 columns, below ``out_dir`` or else the job's run folder.  The jobs differ in which
 rows they learn from and in the order of filling, deriving and trimming; that order changes the result.
 """
 
@@ -111,10 +111,10 @@ def _standard(spark: SparkSession, tables_dir: str):
     return model, model.readable(clean.union_tagged(train, score))
 
 
-def prepared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prepared_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The standard features of both tables, with categories as text; also writes how many values were
     missing per column before and after filling."""
-    run = storage.run_folder(spark, "prepared_features")
+    run = out_dir or storage.run_folder(spark, "prepared_features")
     model, rows = _standard(spark, tables_dir)
     fills = model.fitted()["medians"] | model.fitted()["modes"]
     counts = [row for name, table in (("deliveries", deliveries), ("delivery_requests", requests))
@@ -124,37 +124,37 @@ def prepared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_model_table(rows, run, {c: found[1:] for c, found in model.fitted()["levels"].items()})
 
 
-def cyclical_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cyclical_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The standard features with order month and weekday also on a circle; missing dates keep their
     month 0 and weekday -1 there."""
     model, rows = _standard(spark, tables_dir)
     for column, period in (("Order_Month_Num", 12), ("Order_Weekday", 7)):
         sine, cosine = D.cyclical(F.col(column), period)
         rows = rows.withColumns({f"{column}_sine": sine, f"{column}_cosine": cosine})
-    return _with_model_table(rows, storage.run_folder(spark, "cyclical_features"),
+    return _with_model_table(rows, out_dir or storage.run_folder(spark, "cyclical_features"),
                              {c: found[1:] for c, found in model.fitted()["levels"].items()})
 
 
 # ---------------------------------------------------------------- plain fills
 
-def minimal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minimal_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measures and categories without dates.  Costs at or beyond the 2.5th and 97.5th percentile go, then
     measures take the median; missing categories stay and are a level of their own in the model table."""
     whole = _stacked(spark, tables_dir)
     low, high = clean.percentile_bounds(_train(whole), LABEL, 2.5, 97.5)
     rows = _keep_train(whole, (F.col(LABEL) > F.lit(low)) & (F.col(LABEL) < F.lit(high)))
     rows = _fill_from_train(rows, MEASURES, []).select(*KEYS, *MEASURES, *TEXTS)
-    return _with_model_table(rows, storage.run_folder(spark, "minimal_features"), _levels(whole, TEXTS),
+    return _with_model_table(rows, out_dir or storage.run_folder(spark, "minimal_features"), _levels(whole, TEXTS),
                              null_level=True, by_name=True)
 
 
-def median_mode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def median_mode_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Medians and most frequent values of shipments with a cost of 0 or more; the cost stays as it is."""
     rows = _keep_train(_stacked(spark, tables_dir), F.col(LABEL) >= 0)
     _, days = _days_after_repair()
     return _from_stages(rows.withColumn("Delivery_Time_in_Days", days),
                         [*MEASURES, "Delivery_Time_in_Days", *TEXTS_WITHOUT_CLASS], [[MEASURES, ["median"]]],
-                        TEXTS_WITHOUT_CLASS, storage.run_folder(spark, "median_mode_features"))
+                        TEXTS_WITHOUT_CLASS, out_dir or storage.run_folder(spark, "median_mode_features"))
 
 
 def _from_stages(rows: DataFrame, columns: list[str], numbers: list, texts: list[str], run: str) -> DataFrame:
@@ -199,10 +199,10 @@ class MeanModeModel(Model, FittedState, DefaultParamsReadable, DefaultParamsWrit
         return _keep_train(rows, F.col(LABEL).isNotNull()).select(*KEYS, *features).dropna(subset=features)
 
 
-def mean_mode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_mode_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete rows of both tables, filled with means and most frequent values of all labelled shipments;
     what was learned is saved with the tables."""
-    run = storage.run_folder(spark, "mean_mode_features")
+    run = out_dir or storage.run_folder(spark, "mean_mode_features")
     rows = _stacked(spark, tables_dir)
     model = MeanModeModel.learn(_train(rows))
     model.save(f"{run}/learned")
@@ -221,19 +221,15 @@ def _with_log_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 SKEWED = ["Equipment_Weight", "Equipment_Value", "Base_Transport_Fee", "Delivery_Duration_Days"]
 
 
-def log_skew_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_skew_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logs of the skewed measures and of the absolute cost, taken after all gaps are filled."""
-    return write_log_skew(spark, tables_dir, storage.run_folder(spark, "log_skew_features"))
-
-
-def write_log_skew(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    """The same, with the model table in ``run``/model."""
     even = [c for c in MEASURES if c not in SKEWED]
     return _from_stages(_with_log_cost(spark, tables_dir), [*MEASURES, "Delivery_Duration_Days", *TEXTS],
-                        [[even, ["median"]], [SKEWED, ["median", "log1p"]]], TEXTS, run)
+                        [[even, ["median"]], [SKEWED, ["median", "log1p"]]], TEXTS,
+                        out_dir or storage.run_folder(spark, "log_skew_features"))
 
 
-def density_recipe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def density_recipe_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Size, value and weight per size, and a count of services; all but height and width logged twice."""
     derived = ["Equipment_Volume", "Value_Density", "Weight_Density"]
     rows = _fill_from_train(_with_log_cost(spark, tables_dir), [*MEASURES, "Delivery_Duration_Days"], TEXTS)
@@ -246,15 +242,15 @@ def density_recipe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = clean.replace_infinite(rows).withColumns({c: F.log1p(F.log1p(c)) for c in SKEWED + derived})
     return _with_model_table(rows.select(*KEYS, *MEASURES, "Delivery_Duration_Days", *derived,
                                          "Service_Level_Score", *TEXTS),
-                             storage.run_folder(spark, "density_recipe_features"))
+                             out_dir or storage.run_folder(spark, "density_recipe_features"))
 
 
 # ---------------------------------------------------------------- supplier history
 
-def supplier_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def supplier_history_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Supplier statistics and calendar parts, without features that repeat an earlier one (correlation
     above 0.95; null in every row).  The cost is trimmed last, so statistics see all labelled rows."""
-    run = storage.run_folder(spark, "supplier_history_features")
+    run = out_dir or storage.run_folder(spark, "supplier_history_features")
     order, delivery = D.parse_date(ORDER_DATE), D.parse_date(DELIVERY_DATE)
     derived = {"Delivery_Duration_Days": D.duration_days(order, delivery)}
     for name, date in (("Order", order), ("Delivery", delivery)):
@@ -273,11 +269,11 @@ def supplier_history_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return _with_model_table(_trim(filled, 2.5, 97.5), run, _levels(rows, TEXTS), dropped)
 
 
-def trimmed_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trimmed_history_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Everything learned from shipments whose cost is 0 or more and within the 2.5th to 97.5th percentile:
     measures that repeat an earlier one (correlation above 0.90; null in every row), supplier means in place
     of the reliability, and medians."""
-    run = storage.run_folder(spark, "trimmed_history_features")
+    run = out_dir or storage.run_folder(spark, "trimmed_history_features")
     rows = _saved(_trim(_keep_train(_stacked(spark, tables_dir), F.col(LABEL) >= 0), 2.5, 97.5), f"{run}/trimmed")
     dropped = _correlated(_train(rows), MEASURES, 0.90)
     rows = _fill_from_train(rows, [c for c in MEASURES if c not in dropped and c != "Supplier_Reliability"], [])
@@ -291,10 +287,10 @@ def trimmed_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                              dropped=dropped)
 
 
-def pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pooled_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete rows, filled with statistics of both tables together; the cost is trimmed to its 5th to 95th
     percentile after incomplete rows are gone."""
-    run = storage.run_folder(spark, "pooled_features")
+    run = out_dir or storage.run_folder(spark, "pooled_features")
     rows = impute.impute_group_mean(_stacked(spark, tables_dir), "Supplier_Reliability", "Supplier_Name")
     rows = impute.fill_missing(rows, impute.fit_means(rows, ["Equipment_Height"]) | dict.fromkeys(MODE_FILLED, "Unknown"))
     order, delivery = D.parse_date(ORDER_DATE), D.parse_date(DELIVERY_DATE)

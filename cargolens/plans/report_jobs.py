@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cargolens import storage
 from cargolens.functions.dates import parse_date, repaired_pair, utc_date
-from cargolens.functions.missing import present
+from cargolens.functions.missing import known, present
+from cargolens.operators.drift import column_drift
 from cargolens.operators.grouped import grouped_medians
 from cargolens.plans.cleaning_jobs import drop_null_rows, label_filter_log
 from cargolens.sources.feed import clean_text, failing_fields, read_feed
-from cargolens.sources.tables import ID, LABEL, deliveries
+from cargolens.sources.tables import DELIVERY_DATE, ID, LABEL, ORDER_DATE, deliveries, requests
 
 
 def feed_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +67,18 @@ def attach_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = label_filter_log(spark, tables_dir).groupBy(ID).agg(F.first("log_cost").alias("log_cost"))
     return drop_null_rows(spark, tables_dir).join(labels, ID).select(
         ID, "Equipment_Weight", "Equipment_Value", "Base_Transport_Fee", "log_cost")
+
+
+def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the requests differ from the labelled shipments that models learn from, column by column.
+
+    Shipments count with a positive cost.  Both dates are compared as dates; ids and addresses, which hardly ever
+    repeat, are left out.
+    """
+    shipments = deliveries(spark, tables_dir)
+    shipments, asked = (t.withColumns({c: parse_date(c) for c in (ORDER_DATE, DELIVERY_DATE)})
+                        for t in (shipments.where(known(shipments, LABEL) & (F.col(LABEL) > 0)), requests(spark, tables_dir)))
+    columns = [c for c in asked.columns if c not in (ID, "Hospital_Location")]
+    drift = column_drift(shipments, asked, columns, storage.run_folder(spark, "request_drift"))
+    return drift.select("column_name", F.col("missing_before").alias("train_missing"),
+                        F.col("missing_after").alias("request_missing"), "distance", "unseen_share")

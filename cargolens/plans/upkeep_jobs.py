@@ -14,7 +14,7 @@ from cargolens.operators import linear
 from cargolens.operators.quantiles import scalar_quantiles
 from cargolens.operators.split import key_ranks
 from cargolens.plans.design import build_design
-from cargolens.plans.recipes import KEYS, write_log_skew
+from cargolens.plans.recipes import KEYS, log_skew_features
 from cargolens.sources.feed import (FLAG_FIELDS, NUMBER_FIELDS, clean_text, failing_fields, read_feed, to_flag,
                                     to_number, type_feed)
 from cargolens.sources.files import feature_table_write
@@ -105,7 +105,7 @@ def feed_model_monitor(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
 
 def folded_features(spark: SparkSession, tables_dir: str, run: str, k: int = 10) -> DataFrame:
     """Model features of the labelled shipments with their fold, joined from two feature tables without a shuffle."""
-    write_log_skew(spark, tables_dir, run)
+    log_skew_features(spark, tables_dir, run)
     model = spark.read.parquet(f"{run}/model").where("is_train = 1").drop("is_train")
     names = [c for c in model.columns if c not in KEYS]
     features = feature_table_write(model.select(ID, LABEL, *[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(names)]),

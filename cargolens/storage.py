@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -63,17 +64,24 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically enough for markers: write, then rename."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file whole or not at all; False, and nothing is changed, if the path is taken."""
     fs, jpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + uuid.uuid4().hex[:8])
-    out = fs.create(tmp, True)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    own = path + ".tmp-" + uuid.uuid4().hex[:8]
+    tmp = jvm.org.apache.hadoop.fs.Path(own)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(tmp, jpath, gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))  # never overwrites
+    except Py4JJavaError:
+        if not fs.exists(jpath):
+            raise
+        remove_own(spark, own)
+        return False
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -81,9 +81,26 @@ def test_keyed_table_survives_a_stop_before_its_new_pointer(spark, scratch, monk
     row = lambda i, n: spark.createDataFrame([(i, dt.datetime(2020, 1, n), n, n)], "id string, received_at timestamp, record_id long, x int")
     table.merge(row("a", 1))
     with monkeypatch.context() as stopped:
-        stopped.setattr("cargolens.storage.write_text", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        stopped.setattr("cargolens.storage.create_text", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
         with pytest.raises(OSError):
             table.merge(row("b", 2))
     assert [r["id"] for r in table.read().collect()] == ["a"]
     table.merge(row("b", 2))
     assert sorted(r["id"] for r in table.read().collect()) == ["a", "b"]
+
+
+def test_two_merges_at_once_keep_both_batches(spark, scratch, monkeypatch):
+    from cargolens import storage
+
+    first, second = (LatestTable(spark, f"{scratch}/latest", "id", ["x"]) for _ in range(2))
+    row = lambda i, n: spark.createDataFrame([(i, dt.datetime(2020, 1, n), n, n)], "id string, received_at timestamp, record_id long, x int")
+    publish, waiting = storage.create_text, ["b"]
+
+    def late(session, path, text):
+        if waiting:  # the other merge finishes just before this one publishes
+            second.merge(row(waiting.pop(), 2))
+        return publish(session, path, text)
+
+    monkeypatch.setattr(storage, "create_text", late)
+    assert first.merge(row("a", 1)) == 1
+    assert sorted(r["id"] for r in first.read().collect()) == ["a", "b"]
