@@ -153,6 +153,7 @@ def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int =
                 replay(table, told, number, totals)
             except _Open as found:
                 bucket, keys, own = found.args
+            own = own.astype(np.float32 if number else np.uint32)  # a block has fewer tokens than that
             at = np.flatnonzero(np.diff(bucket, prepend=-1))
             cut = lambda values: pa.array([v.tobytes() for v in np.split(values, at[1:])] if len(at) else [], pa.binary())
             return pa.table({"block": pa.array(np.full(len(at), table["block"][0].as_py()), pa.int32()),
@@ -163,7 +164,8 @@ def score_texts(docs: DataFrame, train: Column, scratch: Scratch, longest: int =
         def run(table: pa.Table) -> pa.Table:
             keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
             which, distinct = pd.factorize(np.concatenate(keys))
-            sums = np.bincount(which, np.concatenate([np.frombuffer(v.as_py()) for v in table["own"]]), len(distinct))
+            own = np.concatenate([np.frombuffer(v.as_py(), np.float32 if number else np.uint32) for v in table["own"]])
+            sums = np.bincount(which, own, len(distinct))
             back = np.split(sums[which].astype(np.float32 if number else np.float64), np.cumsum([len(k) for k in keys])[:-1])
             none = [0] * (len(keys) - 1)
             single = (distinct & SINGLE).astype(bool)  # what the totals count; only the first round's are read
