@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolens import storage
 from cargolens.plans.feed_jobs import LATEST_COLUMNS, keyed_rows, latest_table
 from cargolens.sources.feed import FEED_SCHEMA, type_feed
-from cargolens.sources.tables import ID
+from cargolens.sources.tables import ID, table_path
 
 STREAM_COLUMNS = [ID, "record_id", "received_at", "versions", "Transport_Cost"]
 
@@ -52,10 +52,15 @@ def run_current_state(spark: SparkSession, feed_path: str, table_dir: str,
 
 def feed_stream_current_state(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Stream the feed table of ``tables_dir`` into a fresh keyed table; returns the table."""
+    """Stream the feed table of ``tables_dir`` into a fresh keyed table; returns the table.
+
+    The table is a folder of files or a single file.  A file stream reads folders, so a single file is picked
+    from the folder around it.
+    """
     out = out_dir or storage.run_folder(spark, "feed_stream_current_state")
-    run_current_state(spark, tables_dir, f"{out}/latest", f"{out}/stream-checkpoint",
-                      glob="delivery_feed.parquet")
+    feed = table_path(tables_dir, "delivery_feed")
+    source, glob = (feed, None) if storage.is_folder(spark, feed) else feed.rsplit("/", 1)
+    run_current_state(spark, source, f"{out}/latest", f"{out}/stream-checkpoint", glob=glob)
     return latest_table(spark, f"{out}/latest").read().select(*STREAM_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from cargolens.operators.latest import LatestTable
 from cargolens.plans import feed_jobs
 from cargolens.sources.feed import FEED_SCHEMA, read_feed, type_feed
 from cargolens.sources.tables import DELIVERY_COLUMNS
-from cargolens.streaming.current_state import run_current_state
+from cargolens.streaming.current_state import feed_stream_current_state, run_current_state
 
 
 def _feed_row(record_id, received_at, **fields):
@@ -146,3 +146,12 @@ def test_stream_restart_gives_batch_result(spark, tables_dir, scratch):
     assert list(got.index) == list(want.index)
     assert (got["versions"].values == want["versions"].values).all()
     assert (got["record_id"].values == want["record_id"].values).all()
+
+
+def test_stream_reads_a_feed_table_of_many_files(spark, tables_dir, scratch):
+    read_feed(spark, tables_dir).repartition(4).write.parquet(os.path.join(scratch, "delivery_feed.parquet"))
+    got = _as_pandas(feed_stream_current_state(spark, scratch))
+    want = _brute_latest(spark, tables_dir)
+    assert list(got.index) == list(want.index)
+    assert (got["record_id"].values == want["record_id"].values).all()
+    assert (got["versions"].values == want["versions"].values).all()
