@@ -204,7 +204,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     rows = [(k, d[0.25], d[0.5], d[0.75]) for k, d in qs.items()]
     qdf = spark.createDataFrame(rows, f"{by} {df.schema[by].dataType.simpleString()}, "
                                       "q1 double, median double, q3 double")
-    j = base.join(qdf, on=by)
+    j = base.join(F.broadcast(qdf), on=by)
     lo = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     return j.groupBy(by).agg(
