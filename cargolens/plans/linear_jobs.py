@@ -274,29 +274,22 @@ def _sweep_fits(d: Design):
 
 
 def _sweep_trials(d: Design, fits, run: str) -> DataFrame:
-    """Score every model in one scan and write the predictions once, as Parquet partitioned
-    by model and alpha (one prediction column per model, unpivoted); the trial table is then
-    one grouped aggregate per (model, alpha, split) over that written copy, so the design is
-    not computed a second time."""
+    """Score every model in one scan and write the predictions once, a column per model and alpha.  The errors
+    are one aggregate over that copy: models that predict alike get equal errors, to the last digit."""
     side = F.when(is_validation(ID, 0.2, SEED), F.lit("validation")).otherwise(F.lit("train"))
-    preds = [F.struct(F.lit(m).alias("model"), F.lit(a).alias("alpha"), f.prediction().alias("p"))
-             for m, a, f in fits]
-    long = d.train.select(ID, side.alias("split"), F.col(LABEL).alias("y"),
-                          F.explode(F.array(*preds)).alias("m")).select(
-        ID, "split", "y", F.col("m.p").alias(LABEL), "m.model", "m.alpha")
-    write_table(long, f"{run}/predictions", partition_by=["model", "alpha"])
-    scored = d.train.sparkSession.read.parquet(f"{run}/predictions")
-    e = F.col("y") - F.col(LABEL)
-    agg = scored.groupBy("model", "alpha", "split").agg(
-        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
-        (F.lit(1.0) - F.sum(e * e) / (F.var_pop("y") * F.count(F.lit(1)))).alias("r2"))
-    piv = agg.groupBy("model", "alpha").pivot("split", ["train", "validation"]).agg(
-        F.first("rmse").alias("rmse"), F.first("mae").alias("mae"), F.first("r2").alias("r2"))
-    return piv.select(
-        "model", F.col("alpha").cast("double").alias("alpha"), F.col("train_rmse"),
-        F.col("train_mae"), F.col("train_r2"),
-        F.col("validation_rmse").alias("val_rmse"), F.col("validation_mae").alias("val_mae"),
-        F.col("validation_r2").alias("val_r2"))
+    names = [f"{model}_{alpha}".replace(".", "_") for model, alpha, _ in fits]
+    write_table(d.train.select(ID, side.alias("split"), F.col(LABEL).alias("y"),
+                               *[f.prediction().alias(name) for name, (_, _, f) in zip(names, fits)]), f"{run}/predictions")
+    spark, parts = d.train.sparkSession, []
+    for name in names:
+        e = F.col("y") - F.col(name)
+        parts.append(F.struct(F.sqrt(F.avg(e * e)), F.avg(F.abs(e)),
+                              F.lit(1.0) - F.sum(e * e) / (F.var_pop("y") * F.count(F.lit(1)))).alias(name))
+    found = {r["split"]: r for r in spark.read.parquet(f"{run}/predictions").groupBy("split").agg(*parts).collect()}
+    rows = [(model, float(alpha), *[v for part in ("train", "validation") for v in (found[part][name] if part in found else [None] * 3)])
+            for name, (model, alpha, _) in zip(names, fits)]
+    return frame(spark, rows, "model string, alpha double, train_rmse double, train_mae double, train_r2 double, "
+                              "val_rmse double, val_mae double, val_r2 double")
 
 
 def linear_alpha_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
