@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.missing import is_missing, present
 from cargolens.operators.impute import stack_values
 from cargolens.operators.quantiles import exact_quantiles
+from cargolens.operators.task_state import fold_rows
 
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -118,28 +119,43 @@ def bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r and pairwise-complete row count for every ordered pair (diagonal included).
 
-    ``regr_*`` aggregates skip rows where either side is null, which is exactly
-    pairwise-complete deletion; a constant side gives null instead of an error.
+    Rows where either side is missing don't count for a pair.  A side that is constant over a pair's rows gives
+    null.  Each task adds up products of whole batches, so the work per row is a few matrix products.
     """
-    spark = df.sparkSession
-    vals = {c: present(df, c) for c in cols}
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = vals[cols[i]], vals[cols[j]]
-        aggs += [F.regr_count(a, b).alias(f"n{i}_{j}"), F.regr_sxx(a, b).alias(f"xx{i}_{j}"),
-                 F.regr_syy(a, b).alias(f"yy{i}_{j}"), F.regr_sxy(a, b).alias(f"xy{i}_{j}")]
-    row = df.agg(*aggs).first()
+    spark, p = df.sparkSession, len(cols)
+    means = df.agg(*[F.avg(present(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    center = np.array([[m or 0.0] for m in means])
+    values = df.select(*[present(df, c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+
+    def fold(state, batch):
+        """Rows, sums, squares, products, least and largest values of column i over the rows that have column j."""
+        x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+        there = ~np.isnan(x)
+        x, known = np.where(there, x - center, 0.0), there.astype(float)
+        low, high = np.where(there, x, np.inf), np.where(there, x, -np.inf)
+        new = np.stack([known @ known.T, x @ known.T, (x * x) @ known.T, x @ x.T,
+                        *[np.stack([pick(side[:, own], axis=1, initial=start) for own in there], axis=1)
+                          for pick, side, start in ((np.min, low, np.inf), (np.max, high, -np.inf))]])
+        return new if state is None else merge([state, new])
+
+    def merge(states):
+        both = np.stack([s.reshape(6, p, p) for s in states])
+        return np.concatenate([both[:, :4].sum(0), both[:, 4:5].min(0), both[:, 5:].max(0)])
+
+    found = fold_rows(values, fold, merge)
+    n, sums, squares, products, low, high = np.zeros((6, p, p)) if found is None else found.reshape(6, p, p)
     rows = []
-    for i, j in pairs:
-        n = row[f"n{i}_{j}"] or 0
-        sxx, syy, sxy = row[f"xx{i}_{j}"], row[f"yy{i}_{j}"], row[f"xy{i}_{j}"]
-        r = None
-        if n >= 2 and sxx and syy and sxx > 0 and syy > 0:
-            r = 1.0 if i == j else max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
-        rows.append((cols[i], cols[j], r, n))
-        if i != j:
-            rows.append((cols[j], cols[i], r, n))
+    for i in range(p):
+        for j in range(i, p):
+            count, r = n[i, j], None
+            if count >= 2 and low[i, j] < high[i, j] and low[j, i] < high[j, i]:
+                sxx, syy = (squares[a, b] - sums[a, b] ** 2 / count for a, b in ((i, j), (j, i)))
+                if sxx > 0 and syy > 0:
+                    sxy = products[i, j] - sums[i, j] * sums[j, i] / count
+                    r = 1.0 if i == j else float(max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))))
+            rows.append((cols[i], cols[j], r, int(count)))
+            if i != j:
+                rows.append((cols[j], cols[i], r, int(count)))
     return spark.createDataFrame(rows, "col_a string, col_b string, r double, n bigint")
 
 

@@ -191,3 +191,13 @@ def test_schema_reports(spark, mixed):
     roles = keyed(profile.schema_profile(spark, folder), "column_name")
     assert {c: r["non_missing"] for c, r in roles.items()} == ships.notna().sum().to_dict()
     assert [r["Hospital_Id"] for r in profile.preview(spark, folder).collect()] == sorted(ships["Hospital_Id"])[:5]
+
+
+def test_correlation_needs_both_sides_to_vary_over_the_shared_rows(spark):
+    from cargolens.operators.profile import correlation_pairs
+
+    frame = pd.DataFrame({"a": [0.1, 0.1, 0.1, 7.0, 9.0], "b": [1.0, 2.0, 4.0, np.nan, np.nan], "c": [3.0, 1.0, 2.0, 8.0, 5.0]})
+    found = {(r.col_a, r.col_b): (r.r, r.n) for r in correlation_pairs(spark.createDataFrame(frame).repartition(2), list("abc")).collect()}
+    assert found["a", "b"] == (None, 3)
+    assert found["b", "c"] == (pytest.approx(frame.b.corr(frame.c)), 3)
+    assert found["a", "c"] == found["c", "a"] == (pytest.approx(frame.a.corr(frame.c)), 5)
