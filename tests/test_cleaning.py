@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cargolens.operators import clean
 from cargolens.plans import cleaning_jobs as cleaning
 from cargolens.sources.tables import FLAGS, LABEL, MEDIAN_FILLED
 
@@ -133,3 +134,12 @@ def test_tables_side_by_side(spark, mixed):
     folder, ships, wanted = mixed
     same(cleaning.align_columns(spark, folder), wanted)
     same(cleaning.union_tagged(spark, folder), pd.concat([ships.assign(is_train=1), wanted.assign(is_train=0)]))
+
+
+def test_copies_are_removed_by_many_small_tasks(spark):
+    """Nulls, NaN and both zeros each count as equal, in whatever task their rows are."""
+    values = [None, float("nan"), 0.0, -0.0, 1.5]
+    table = spark.createDataFrame([(f"k{i % 50}", values[i % 5]) for i in range(400)], "`a.b` string, x double").repartition(2)
+    kept = clean.deduplicate(table)
+    assert kept.rdd.getNumPartitions() >= 16 * 2
+    assert len(kept.collect()) == 50
