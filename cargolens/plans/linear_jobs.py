@@ -302,9 +302,9 @@ def linear_alpha_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lowest validation RMSE per model and overall; ties to the smaller alpha, then ridge."""
+    """Lowest validation RMSE per model and overall; ties but for rounding go to the smaller alpha, then ridge."""
     trials = linear_alpha_sweep(spark, tables_dir)
-    order = F.struct("val_rmse", "alpha", (F.col("model") != "ridge").alias("_nr"))
+    order = F.struct(F.round("val_rmse", 9), "alpha", (F.col("model") != "ridge").alias("_nr"))
     per = trials.groupBy(F.col("model").alias("scope")).agg(
         F.min_by(F.struct("model", "alpha", "val_rmse"), order).alias("b"))
     overall = trials.agg(F.min_by(F.struct("model", "alpha", "val_rmse"), order).alias("b")
@@ -313,9 +313,9 @@ def best_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All sixteen sweep trials ranked by validation RMSE (ties: smaller alpha, then ridge)."""
+    """All sixteen sweep trials ranked by validation RMSE (ties but for rounding: smaller alpha, then ridge)."""
     trials = linear_alpha_sweep(spark, tables_dir)
-    w = F.row_number().over(Window.orderBy("val_rmse", "alpha", F.col("model") != "ridge"))
+    w = F.row_number().over(Window.orderBy(F.round("val_rmse", 9), "alpha", F.col("model") != "ridge"))
     return trials.select(w.cast("int").alias("rank"), "model", "alpha", "val_rmse", "val_r2")
 
 
