@@ -139,7 +139,7 @@ def test_tables_side_by_side(spark, mixed):
 def test_copies_are_removed_by_many_small_tasks(spark):
     """Nulls, NaN and both zeros each count as equal, in whatever task their rows are."""
     values = [None, float("nan"), 0.0, -0.0, 1.5]
-    table = spark.createDataFrame([(f"k{i % 50}", values[i % 5]) for i in range(400)], "`a.b` string, x double").repartition(2)
+    table = spark.createDataFrame([(f"k{i % 7}", values[i % 5]) for i in range(400)], "`a.b` string, x double").repartition(2)
     kept = clean.deduplicate(table)
     assert kept.rdd.getNumPartitions() >= 16 * 2
-    assert len(kept.collect()) == 50
+    assert len(kept.collect()) == 7 * 4
